@@ -1,0 +1,40 @@
+"""Joins against small sides, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lastmile import settings
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Return ``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The side is persisted and counted first, so the broadcast decision rests
+    on its real size rather than an estimate.  A larger side is returned
+    unmarked and joins by shuffle instead.
+    """
+    limit = max_rows if max_rows is not None else settings.broadcast_max_rows(small.sparkSession)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= limit:
+        return F.broadcast(small)
+    return small
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Many-to-one join of a large table to a dimension-like side.
+
+    Broadcasts the small side when it is proven small (no shuffle of the
+    large side); otherwise a shuffle join on the keys.
+    """
+    return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
