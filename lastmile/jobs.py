@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import settings
-from lastmile.plans import bronze, gold, silver
+from lastmile.plans import approximate, bronze, gold, quality, reconciliation, reports, scorecards, silver
 from lastmile.sources import sheets
 
 
@@ -107,3 +107,225 @@ def top_vehicles_by_otd(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five commonest cleaned return reasons."""
     return gold.top_return_reasons(silver_returns_from(spark, source_dir, order_key=False), 5)
+
+
+# Reports and dashboard datasets.
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality summary of Silver trips."""
+    return reports.quality_report(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def status_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per cleaned trip status."""
+    return reports.status_value_counts(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def client_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per cleaned client name."""
+    return reports.client_value_counts(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def distinct_clients_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned clients in first-seen order."""
+    return reports.distinct_clients_first_seen(silver_trips_from(spark, source_dir))
+
+
+def null_date_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null count of each parsed trip date."""
+    return reports.null_date_counts(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def promised_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest promised date-time."""
+    return reports.promised_date_bounds(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def preview_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First five Bronze trip rows in sheet order."""
+    return reports.preview_trips(bronze_trips_from(spark, source_dir), 5)
+
+
+def headline_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline figures."""
+    return reports.headline_cards(
+        silver_trips_from(spark, source_dir, order_key=False), silver_returns_from(spark, source_dir, order_key=False)
+    )
+
+
+def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and share per cleaned status."""
+    return reports.status_distribution(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def failure_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered trips per stated failure reason."""
+    return reports.failure_reasons(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def top_failure_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading failure reason, as an alert."""
+    return reports.top_failure_reason(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def return_reason_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and share of every return reason."""
+    return reports.return_reason_mix(silver_returns_from(spark, source_dir, order_key=False))
+
+
+def vehicle_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered and on-time rates with a severity band per plate."""
+    return reports.vehicle_failure_rates(silver_trips_from(spark, source_dir, order_key=False), 25.0, 75.0)
+
+
+def client_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients side by side."""
+    return reports.client_comparison(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def region_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and share per region."""
+    return reports.region_coverage(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def trip_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display sample of the first 20 trips."""
+    return reports.trip_detail(silver_trips_from(spark, source_dir), 20)
+
+
+def completed_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate among completed trips."""
+    return reports.completed_on_time_rate(silver_trips_from(spark, source_dir, order_key=False))
+
+
+# Scorecards along other dimensions and series.
+
+def kpi_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard per region."""
+    return scorecards.kpi_by_region(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def kpi_by_transport_centre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard per transport centre."""
+    return scorecards.kpi_by_transport_centre(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def kpi_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard per carrier company."""
+    return scorecards.kpi_by_carrier(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def kpi_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scorecard per route."""
+    return scorecards.kpi_by_route(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def otd_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly service level."""
+    return scorecards.otd_by_month(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def otd_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service level per weekday."""
+    return scorecards.otd_by_weekday(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def monthly_client_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client scorecard per promised month."""
+    return scorecards.monthly_client_scorecard(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def vehicle_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily load per plate."""
+    return scorecards.vehicle_daily_load(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def daily_trip_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, failures and volume on every day of the promised span."""
+    return scorecards.daily_trip_volume(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per delay bucket."""
+    return scorecards.delay_distribution(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def late_trips_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips delivered more than two days late."""
+    return scorecards.late_trips_report(silver_trips_from(spark, source_dir), 2)
+
+
+def dim_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route dimension."""
+    return scorecards.dim_route(silver_trips_from(spark, source_dir))
+
+
+def failure_reasons_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered trips per plate and failure reason."""
+    return scorecards.failure_reasons_by_vehicle(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def normalize_region_accents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw region names with their folded form."""
+    return scorecards.normalize_region_accents(bronze_trips_from(spark, source_dir, order_key=False))
+
+
+def approx_delay_percentiles_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate delay percentiles per client."""
+    return approximate.approx_delay_percentiles_by_client(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def approx_distinct_counts_by_centre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct counts per transport centre."""
+    return approximate.approx_distinct_counts_by_centre(silver_trips_from(spark, source_dir, order_key=False))
+
+
+# Reconciliation and validation.
+
+def returns_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip and return rows per folded plate."""
+    return reconciliation.returns_by_vehicle(
+        silver_trips_from(spark, source_dir, order_key=False), silver_returns_from(spark, source_dir, order_key=False)
+    )
+
+
+def returns_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns per seller account."""
+    return reconciliation.returns_by_seller(silver_returns_from(spark, source_dir, order_key=False))
+
+
+def returns_without_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns whose label matches no trip sub-order."""
+    return reconciliation.returns_without_trip(
+        bronze_returns_from(spark, source_dir), bronze_trips_from(spark, source_dir, order_key=False)
+    )
+
+
+def status_changes_between_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sub-orders sent in several workbooks with first and last status."""
+    trips = silver_trips_from(spark, source_dir, keep=("_archivo",))
+    return reconciliation.status_changes_between_sheets(trips, sheets.read_deliveries(spark, source_dir))
+
+
+def late_workbook_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late or out-of-order workbook deliveries."""
+    return reconciliation.late_workbook_report(sheets.read_deliveries(spark, source_dir), 24.0)
+
+
+def redelivered_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workbooks delivered more than once."""
+    return reconciliation.redelivered_workbooks(
+        sheets.read_deliveries(spark, source_dir),
+        sheets.read_trips_sheet(spark, source_dir),
+        sheets.read_returns_sheet(spark, source_dir),
+    )
+
+
+def quarantine_bad_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip rows breaking a validation rule, with their problems."""
+    return quality.quarantine_bad_trip_rows(bronze_trips_from(spark, source_dir))
+
+
+def dedupe_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips with exact repeats collapsed."""
+    return quality.dedupe_silver_trips(silver_trips_from(spark, source_dir))

@@ -76,20 +76,21 @@ def delivery_partials(trips: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def _kpi_columns():
-    return [
-        F.col("total_viajes"),
-        F.col("viajes_terminados"),
-        F.col("viajes_on_time"),
-        rounded_rate("viajes_on_time", "total_viajes").alias("pct_on_time_delivery"),
-        rounded_rate("no_entregados", "total_viajes").alias("pct_no_entregado"),
-        rounded_mean("_delay_sum", "_delay_n").alias("lead_time_dias_prom"),
-        F.col("total_devoluciones"),
-        rounded_rate("total_devoluciones", "total_viajes").alias("tasa_devolucion_pct"),
-        F.col("rutas_unicas"),
-        F.col("patentes_activas"),
-        rounded_volume("_volume").alias("volumen_total_m3"),
-    ]
+def kpi_column_map() -> dict:
+    """The overall KPI columns finished from :func:`delivery_partials`."""
+    return {
+        "total_viajes": F.col("total_viajes"),
+        "viajes_terminados": F.col("viajes_terminados"),
+        "viajes_on_time": F.col("viajes_on_time"),
+        "pct_on_time_delivery": rounded_rate("viajes_on_time", "total_viajes").alias("pct_on_time_delivery"),
+        "pct_no_entregado": rounded_rate("no_entregados", "total_viajes").alias("pct_no_entregado"),
+        "lead_time_dias_prom": rounded_mean("_delay_sum", "_delay_n").alias("lead_time_dias_prom"),
+        "total_devoluciones": F.col("total_devoluciones"),
+        "tasa_devolucion_pct": rounded_rate("total_devoluciones", "total_viajes").alias("tasa_devolucion_pct"),
+        "rutas_unicas": F.col("rutas_unicas"),
+        "patentes_activas": F.col("patentes_activas"),
+        "volumen_total_m3": rounded_volume("_volume").alias("volumen_total_m3"),
+    }
 
 
 def kpi_deliveries(trips: DataFrame, returns: DataFrame, run_ts: str) -> DataFrame:
@@ -99,7 +100,7 @@ def kpi_deliveries(trips: DataFrame, returns: DataFrame, run_ts: str) -> DataFra
     on-time rate; the return rate does not match returns to trips and may
     exceed 100.
     """
-    return delivery_partials(trips, returns).select(*_kpi_columns(), F.lit(run_ts).alias("_gold_timestamp"))
+    return delivery_partials(trips, returns).select(*kpi_column_map().values(), F.lit(run_ts).alias("_gold_timestamp"))
 
 
 def return_rate(trips: DataFrame, returns: DataFrame) -> DataFrame:
