@@ -9,11 +9,15 @@ key, which saves the file-rank join.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import settings
-from lastmile.plans import approximate, bronze, gold, quality, reconciliation, reports, scorecards, silver
+from lastmile.plans import approximate, bronze, gold, quality, reconciliation, refresh, reports, scorecards, silver
 from lastmile.sources import sheets
+from lastmile.sources.store import TableStore
+from lastmile.sources.store import table_inventory as inventory
 
 
 def bronze_trips_from(spark: SparkSession, source_dir: str, run_ts: str | None = None, order_key: bool = True) -> DataFrame:
@@ -321,11 +325,94 @@ def redelivered_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+
+
+# Stored layers, exports and inventory.  Each job writes into its own store
+# folder under the session's store root, so jobs never see each other's tables.
+
+QUARANTINE_TABLE = "silver_viajes_cuarentena"
+DEDUPED_TABLE = "silver_viajes_sin_repetidos"
+
+
+def job_store(spark: SparkSession, job: str, source_dir: str) -> TableStore:
+    digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:10]
+    return TableStore(spark, f"{settings.store_dir(spark)}/{job}_{digest}")
+
+
+def ingest_bronze_trips(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Land the trips sheet as the stored Bronze trips table."""
+    store = job_store(spark, "ingest_bronze_trips", source_dir)
+    return refresh.ingest_bronze_trips(store, sheets.read_trips_sheet(spark, source_dir), settings.run_ts(spark, run_ts))
+
+
+def ingest_bronze_returns(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Land the returns sheet as the stored Bronze returns table."""
+    store = job_store(spark, "ingest_bronze_returns", source_dir)
+    return refresh.ingest_bronze_returns(store, sheets.read_returns_sheet(spark, source_dir), settings.run_ts(spark, run_ts))
+
+
+def refine_silver_trips(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Clean and type trips into the stored Silver trips table."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "refine_silver_trips", source_dir)
+    return refresh.refine_silver_trips(store, bronze_trips_from(spark, source_dir, ts), ts)
+
+
+def refine_silver_returns(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Clean and type returns into the stored Silver returns table."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "refine_silver_returns", source_dir)
+    return refresh.refine_silver_returns(store, bronze_returns_from(spark, source_dir, ts), ts)
+
+
+def publish_gold_tables(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Build, store and export the six Gold tables; their row counts."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "publish_gold_tables", source_dir)
+    trips = refresh.refine_silver_trips(store, bronze_trips_from(spark, source_dir, ts), ts)
+    returns = refresh.refine_silver_returns(store, bronze_returns_from(spark, source_dir, ts), ts)
+    return refresh.publish_gold_tables(store, trips, returns, ts, f"{store.root}/exports")
+
+
+def export_gold_csv(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Export the Gold tables as BI-ready CSV; data lines per table."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "export_gold_csv", source_dir)
+    trips = silver_trips_from(spark, source_dir, ts)
+    returns = silver_returns_from(spark, source_dir, ts, order_key=False)
+    refresh.write_gold(store, trips, returns, ts)
+    return refresh.export_gold_csv(store, f"{store.root}/exports")
+
+
+def refresh_all_layers(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """The whole refresh; returns the table inventory."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "refresh_all_layers", source_dir)
+    return refresh.refresh_all_layers(
+        store, sheets.read_trips_sheet(spark, source_dir), sheets.read_returns_sheet(spark, source_dir), ts,
+        f"{store.root}/exports",
+    )
+
+
+def table_inventory(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """The stored tables with their layer and row count after a refresh."""
+    ts = settings.run_ts(spark, run_ts)
+    store = job_store(spark, "table_inventory", source_dir)
+    refresh.refresh_all_layers(
+        store, sheets.read_trips_sheet(spark, source_dir), sheets.read_returns_sheet(spark, source_dir), ts,
+        f"{store.root}/exports",
+    )
+    return inventory(store)
+
+
 def quarantine_bad_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trip rows breaking a validation rule, with their problems."""
-    return quality.quarantine_bad_trip_rows(bronze_trips_from(spark, source_dir))
+    """Write the quarantine table of trip rows breaking a rule, with their
+    problems, and return it; Bronze and Silver are left unchanged."""
+    store = job_store(spark, "quarantine_bad_trip_rows", source_dir)
+    return store.write(QUARANTINE_TABLE, quality.quarantine_bad_trip_rows(bronze_trips_from(spark, source_dir)))
 
 
 def dedupe_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver trips with exact repeats collapsed."""
-    return quality.dedupe_silver_trips(silver_trips_from(spark, source_dir))
+    """Write Silver trips with exact repeats collapsed and return them."""
+    store = job_store(spark, "dedupe_silver_trips", source_dir)
+    return store.write(DEDUPED_TABLE, quality.dedupe_silver_trips(silver_trips_from(spark, source_dir)))
