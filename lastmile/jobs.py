@@ -12,10 +12,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lastmile import settings
+from lastmile import schemas, settings
 from lastmile.plans import approximate, bronze, gold, quality, reconciliation, refresh, reports, scorecards, silver
 from lastmile.sources import sheets
+from lastmile.streaming import dashboards, runner
 from lastmile.sources.store import TableStore
 from lastmile.sources.store import table_inventory as inventory
 
@@ -416,3 +418,44 @@ def dedupe_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write Silver trips with exact repeats collapsed and return them."""
     store = job_store(spark, "dedupe_silver_trips", source_dir)
     return store.write(DEDUPED_TABLE, quality.dedupe_silver_trips(silver_trips_from(spark, source_dir)))
+
+
+# Streaming dashboards: the sheets' landing folder read as a file stream.
+
+def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+    digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:10]
+    output = f"{settings.store_dir(spark)}/streams/{name}_{digest}"
+    progress = f"{settings.checkpoint_dir(spark)}/streams/{name}_{digest}"
+    return output, progress
+
+
+def _run_stream(spark, name, source_dir, table, build, finish, order):
+    schema = sheets.read_landed(spark, source_dir, table).schema
+    raw = runner.sheet_stream(spark, source_dir, f"{table}*.parquet", schema)
+    output, progress = _stream_paths(spark, name, source_dir)
+    runner.run_aggregate(build(raw), finish, output, progress)
+    return spark.read.parquet(output).orderBy(*order)
+
+
+def streaming_daily_otd(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """On-time delivery per promised day from the trips sheet as a stream."""
+    ts = settings.run_ts(spark, run_ts)
+    build = lambda raw: dashboards.daily_otd_state(dashboards.clean_trips(raw, ts))
+    return _run_stream(spark, "streaming_daily_otd", source_dir, schemas.TRIPS_TABLE, build,
+                       dashboards.finish_daily_otd, ["fecha"])
+
+
+def streaming_vehicle_failure_bands(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Undelivered rate and severity band per plate from the trips stream."""
+    ts = settings.run_ts(spark, run_ts)
+    build = lambda raw: dashboards.vehicle_band_state(dashboards.clean_trips(raw, ts))
+    return _run_stream(spark, "streaming_vehicle_failure_bands", source_dir, schemas.TRIPS_TABLE, build,
+                       dashboards.finish_vehicle_bands, [F.desc("pct_no_entregado"), F.asc("patente")])
+
+
+def streaming_return_reason_counts(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Return counts, mean days and share per cleaned reason from the returns stream."""
+    ts = settings.run_ts(spark, run_ts)
+    build = lambda raw: dashboards.return_reason_state(dashboards.clean_returns(raw, ts))
+    return _run_stream(spark, "streaming_return_reason_counts", source_dir, schemas.RETURNS_TABLE, build,
+                       dashboards.finish_return_reasons, [F.desc("cantidad"), F.asc("observaciones")])
