@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas, settings
-from lastmile.plans import approximate, bronze, gold, quality, reconciliation, refresh, reports, scorecards, silver
+from lastmile.plans import (
+    approximate,
+    bronze,
+    gold,
+    incremental,
+    quality,
+    reconciliation,
+    refresh,
+    reports,
+    scorecards,
+    silver,
+)
 from lastmile.sources import sheets
 from lastmile.streaming import dashboards, runner
 from lastmile.sources.store import TableStore
@@ -459,3 +470,48 @@ def streaming_return_reason_counts(spark: SparkSession, source_dir: str, run_ts:
     build = lambda raw: dashboards.return_reason_state(dashboards.clean_returns(raw, ts))
     return _run_stream(spark, "streaming_return_reason_counts", source_dir, schemas.RETURNS_TABLE, build,
                        dashboards.finish_return_reasons, [F.desc("cantidad"), F.asc("observaciones")])
+
+
+# Incremental loads driven by the workbook delivery log.
+
+STATE_TABLE = "estado_viajes"
+STATE_QUARANTINE_TABLE = "estado_viajes_cuarentena"
+
+
+def _job_root(spark: SparkSession, job: str, source_dir: str) -> str:
+    settings.checkpoint_dir(spark)
+    return job_store(spark, job, source_dir).root
+
+
+def incremental_ingest_workbooks(
+    spark: SparkSession, source_dir: str, batch_size: int = 400, max_batches: int | None = None
+) -> DataFrame:
+    """Apply workbook deliveries to Bronze in arrival order; the current
+    trips Bronze (latest delivery of each workbook)."""
+    loader = incremental.WorkbookLoader(spark, _job_root(spark, "incremental_ingest_workbooks", source_dir))
+    loader.run(
+        sheets.read_deliveries(spark, source_dir),
+        {
+            schemas.TRIPS_SHEET: sheets.read_trips_sheet(spark, source_dir),
+            schemas.RETURNS_SHEET: sheets.read_returns_sheet(spark, source_dir),
+        },
+        batch_size,
+        max_batches,
+    )
+    return loader.current(schemas.TRIPS_SHEET, list(schemas.TRIP_HEADERS))
+
+
+def upsert_latest_trip_state(
+    spark: SparkSession, source_dir: str, batch_size: int = 400, max_batches: int | None = None
+) -> DataFrame:
+    """Merge delivered trip rows into the current state per sub-order and
+    store it, with rows lacking a key or a delivery quarantined."""
+    root = _job_root(spark, "upsert_latest_trip_state", source_dir)
+    trips = silver_trips_from(spark, source_dir, keep=("_archivo",))
+    deliveries = sheets.read_deliveries(spark, source_dir)
+    merger = incremental.TripStateMerger(spark, root)
+    merger.run(deliveries, trips, batch_size, max_batches)
+    store = TableStore(spark, root)
+    _, quarantined = incremental.versioned_trips(trips, deliveries)
+    store.write(STATE_QUARANTINE_TABLE, quarantined)
+    return store.write(STATE_TABLE, merger.current())
