@@ -7,6 +7,7 @@ spaces, while the sheets carry tabs, no-break spaces and names such as
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -14,19 +15,22 @@ from pyspark.sql import functions as F
 
 from lastmile.functions._col import ColumnOrName, as_col
 
-# (?U) turns on Unicode character classes, so \s also matches tabs,
-# no-break spaces and the other Unicode white-space characters.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
-_INNER_WHITESPACE = r"(?U)\s+"
-# A run of letters, or a run of anything else.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Every character Python's str.isspace() accepts (tab, line breaks, the
+# separators U+001C..U+001F, no-break space and the Unicode space
+# separators), built by rule so stripping matches str.strip().
+WHITESPACE = "".join(chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace())
+# The same set as a regular-expression character class, for Java and RE2.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in WHITESPACE) + "]"
+_INNER_WHITESPACE = WHITESPACE_CLASS + "+"
+# Any single character that is neither a letter nor a space.
+_NON_LETTER_NON_SPACE = r"([^\p{L} ])"
 # Combining marks left behind once accented letters are decomposed (NFD).
 _COMBINING_MARKS = r"\p{M}+"
 
 
 def strip_text(c: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(as_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
 def squeeze_spaces(c: ColumnOrName) -> Column:
@@ -39,15 +43,14 @@ def title_case(c: ColumnOrName) -> Column:
 
     ``sin-moradores`` becomes ``Sin-Moradores`` and ``ab12cd`` becomes
     ``Ab12Cd``: a run restarts after any character that is not a letter.
-    Non-letter runs pass through, since upper/lower leave them unchanged.
+
+    ``initcap`` only starts words after a space, so a space is inserted after
+    every other non-letter, ``initcap`` runs, and exactly those spaces are
+    removed again.  All three steps are built-in expressions, so the
+    projection stays inside whole-stage code generation.
     """
-    col = as_col(c)
-    pieces = F.regexp_extract_all(col, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    spaced = F.regexp_replace(as_col(c), _NON_LETTER_NON_SPACE, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), _NON_LETTER_NON_SPACE + " ", "$1")
 
 
 def _accent_table() -> tuple[str, str]:

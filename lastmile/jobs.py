@@ -2,7 +2,7 @@
 landed tables (``viajes_diarios``, ``devoluciones``, ``planillas`` as
 Parquet) and returns the job's result as a DataFrame.
 
-The run time stamped on the layers comes from ``lastmile.runTs`` unless it
+The run time stamped on the layers comes from ``spark.lastmile.runTs`` unless it
 is passed explicitly.  Jobs that only aggregate skip the first-seen order
 key, which saves the file-rank join.
 """
@@ -434,10 +434,11 @@ def dedupe_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming dashboards: the sheets' landing folder read as a file stream.
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+    """Result table and stream progress of one job, side by side in the
+    durable store so they can never disagree after a restart."""
     digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:10]
-    output = f"{settings.store_dir(spark)}/streams/{name}_{digest}"
-    progress = f"{settings.checkpoint_dir(spark)}/streams/{name}_{digest}"
-    return output, progress
+    folder = f"{settings.store_dir(spark)}/streams/{name}_{digest}"
+    return f"{folder}/result", f"{folder}/progress"
 
 
 def _run_stream(spark, name, source_dir, table, build, finish, order):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions import date_key, fold_accents, round_half_even, squeeze_spaces
 from lastmile.functions.dates import weekday_index
+from lastmile.functions.text import WHITESPACE_CLASS
 from lastmile.operators.grouping import group_metrics
 from lastmile.operators.measures import (
     count_rows,
@@ -373,7 +374,7 @@ FROM g ORDER BY patente, viajes DESC, motivo_no_entrega
 
 NORMALIZE_REGION_ACCENTS_SQL = f"""
 SELECT "Region" AS region_original,
-  regexp_replace(strip_accents(regexp_replace({strip_sql('"Region"')}, '[\\s\\p{{Z}}]+', ' ', 'g')), '\\p{{M}}+', '', 'g') AS region_limpia,
+  regexp_replace(strip_accents(regexp_replace({strip_sql('"Region"')}, '{WHITESPACE_CLASS}+', ' ', 'g')), '\\p{{M}}+', '', 'g') AS region_limpia,
   CAST(count(*) AS BIGINT) AS filas
 FROM viajes_diarios WHERE "Region" IS NOT NULL GROUP BY 1 ORDER BY 1
 """

@@ -7,10 +7,12 @@ engine to run.  These fragments restate the Silver cleaning rules once.
 
 from __future__ import annotations
 
+from lastmile.functions.text import WHITESPACE_CLASS
+
 
 def strip_sql(x: str) -> str:
     """Remove Unicode white space at both ends."""
-    return f"regexp_replace({x}, '^[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+$', '', 'g')"
+    return f"regexp_replace({x}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
 
 def title_sql(x: str) -> str:

@@ -12,18 +12,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Run time stamped on every layer when the caller gives none.  A refresh
-# should set ``lastmile.runTs``; a fixed fallback keeps reruns identical.
-RUN_TS_CONF = "lastmile.runTs"
+# should set ``spark.lastmile.runTs``; a fixed fallback keeps reruns identical.
+RUN_TS_CONF = "spark.lastmile.runTs"
 DEFAULT_RUN_TS = "1970-01-01T00:00:00"
 
 # Largest row count of a dimension-like side that may be broadcast.  Above
 # it the join falls back to a shuffle join, which adaptive execution can
 # still split when a key is skewed.
-BROADCAST_ROWS_CONF = "lastmile.broadcastMaxRows"
+BROADCAST_ROWS_CONF = "spark.lastmile.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # Root of the table store and of stream progress, on shared storage.
-STORE_CONF = "lastmile.storeDir"
+STORE_CONF = "spark.lastmile.storeDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -57,10 +57,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder of the layer tables: ``lastmile.storeDir`` or a folder
-    named after the application under the checkpoint folder."""
+    """Root folder of the layer tables: ``spark.lastmile.storeDir``, or a
+    ``lastmile_store`` folder inside the shared checkpoint folder.
+
+    It must outlive the application: stream results and incremental load
+    logs kept there are what a restarted job resumes from.
+    """
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    app = "".join(ch if ch.isalnum() else "_" for ch in spark.sparkContext.applicationId)
-    return os.path.join(checkpoint_dir(spark), f"store_{app}")
+    return os.path.join(checkpoint_dir(spark), "lastmile_store")
