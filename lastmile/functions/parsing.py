@@ -13,15 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lastmile.functions._col import ColumnOrName, as_col
-from lastmile.functions.text import WHITESPACE_CLASS, strip_text
+from lastmile.functions.text import strip_text
 
 # ISO date or ISO date-time to the second, as the sheets write them.
 ISO_DATE_OR_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-# The same shape with surrounding white space, capturing the date itself, so
-# one regular-expression pass both strips and checks the cell.
-_PADDED_ISO = f"^{WHITESPACE_CLASS}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?: [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?){WHITESPACE_CLASS}*$"
-# A plain decimal number: optional sign, digits with an optional fraction,
-# optional exponent.  Words such as NaN or Infinity are not numbers here.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -32,9 +27,13 @@ def parse_timestamp(c: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     are accepted when they name a real instant (``2025-02-30`` is null).
     Extra ``formats`` (Spark datetime patterns) are tried in order after that.
     """
-    iso = F.regexp_extract(as_col(c), _PADDED_ISO, 1)
-    parsed = F.when(iso != "", iso.try_cast("timestamp_ntz"))
-    text = strip_text(c)
+    col = as_col(c)
+    text = strip_text(col)
+    # Most cells are already clean, so the strip only runs when the raw
+    # text does not have the shape.
+    parsed = F.when(col.rlike(ISO_DATE_OR_DATETIME), col.try_cast("timestamp_ntz")).when(
+        text.rlike(ISO_DATE_OR_DATETIME), text.try_cast("timestamp_ntz")
+    )
     candidates = [parsed] + [
         F.try_to_timestamp(text, F.lit(fmt)).try_cast("timestamp_ntz") for fmt in formats
     ]
