@@ -15,8 +15,11 @@ from lastmile.operators.measures import count_rows
 
 # Quantile sketch accuracy: rank error at most n / accuracy, well inside 1 %.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch.  Spark
+# sizes HyperLogLog++ from it: 0.0125 gives 2^13 registers, a standard
+# error of about 1.15 %, so a 5 % error bound sits more than four standard
+# errors away, at half the register memory of 0.01.
+DISTINCT_RSD = 0.0125
 
 
 def approx_delay_percentiles_by_client(trips: DataFrame) -> DataFrame:
