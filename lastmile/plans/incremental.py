@@ -23,7 +23,8 @@ from lastmile.operators.joins import bounded_broadcast, join_small
 from lastmile.plans.reconciliation import workbook_cutoffs
 from lastmile.plans.sql_parts import SILVER_TRIPS_CTE
 
-ARRIVAL = [F.col("recibido_en"), F.col("carga_id")]
+# Order in which deliveries are applied.
+ARRIVAL = ["recibido_en", "carga_id"]
 LOG_COLUMNS = ["carga_id", "archivo", "hoja", "recibido_en", "fecha_corte"]
 
 
@@ -41,7 +42,7 @@ def _write_partition(df: DataFrame, path: str) -> None:
 
 def latest_delivery_per_workbook(log: DataFrame) -> DataFrame:
     """(archivo, carga_id) of the last applied delivery of each workbook."""
-    last = F.max(F.struct(*ARRIVAL))
+    last = F.max(F.struct(*[F.col(c) for c in ARRIVAL]))
     return log.groupBy(schemas.FILE_COLUMN).agg(last["carga_id"].alias("carga_id"))
 
 
