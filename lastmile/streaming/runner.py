@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 def sheet_stream(
     spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files of one sheet arriving in ``folder`` (matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files of one sheet arriving in ``folder`` or its sub-folders
+    (file names matching ``pattern``)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
