@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from lastmile.operators.grouping import group_metrics
 from lastmile.operators.measures import count_rows
 
-# Quantile sketch accuracy: rank error at most n / accuracy, well inside 1 %.
-PERCENTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error at most n / accuracy, i.e. 0.1 %,
+# ten times inside the 1 % the scorecard needs.  The sketch grows with the
+# accuracy, once per client in every task, so it is kept no larger.
+PERCENTILE_ACCURACY = 1_000
 # Relative standard deviation asked of the distinct-count sketch.  Spark
 # sizes HyperLogLog++ from it: 0.0125 gives 2^13 registers, a standard
 # error of about 1.15 %, so a 5 % error bound sits more than four standard

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions import calendar_attributes, date_key
 from lastmile.functions.flags import COMPLETED
-from lastmile.operators.grouping import distinct_list, group_metrics
+from lastmile.operators.grouping import group_metrics
 from lastmile.operators.joins import join_small
 from lastmile.operators.measures import (
     count_present,
@@ -154,31 +154,46 @@ def kpi_by_client(trips: DataFrame, run_ts: str) -> DataFrame:
     ).orderBy("commerce")
 
 
+def _first_seen_list(value: str, order: str = "_first"):
+    """Aggregate: the group's distinct non-null ``value`` joined by ", " in
+    order of their smallest ``order``; null when there is none."""
+    pairs = F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value).alias("v")))))
+    ordered = F.array_distinct(F.transform(pairs, lambda p: p["v"]))
+    return F.when(F.size(ordered) > 0, F.array_join(ordered, ", "))
+
+
 def kpi_by_vehicle(trips: DataFrame, run_ts: str) -> DataFrame:
     """Scorecard per plate, exact sheet text (table ``gold_kpi_por_patente``).
 
-    Clients and regions served are listed in first-seen order.  Each list is
-    built from the plate's distinct values only, and all three parts are
-    aggregated by plate, so they join without another shuffle.
+    Clients and regions served are listed in first-seen order.  Trips are
+    first reduced to one row per (plate, client, region, route) with
+    additive parts and the first row_seq (a partial aggregate, so a hot
+    plate is combined inside each task); one more aggregation per plate then
+    finishes the measures and both lists.  The lists only ever hold one
+    entry per such combination, never one per trip, and the trips are
+    scanned once.
     """
-    metrics = group_metrics(
-        trips,
-        "patente",
-        {
-            "total_entregas": count_present("suborden"),
-            "on_time_count": total("entrega_on_time"),
-            "_rows": count_rows(),
-            "_delay_sum": F.sum("dias_retraso"),
-            "_delay_n": F.count("dias_retraso"),
-            "no_entregados": total("flag_no_entregado"),
-            "rutas_asignadas": count_unique("id_ruta"),
-        },
+    fine = trips.where(F.col("patente").isNotNull()).groupBy("patente", "commerce", "region", "id_ruta").agg(
+        count_present("suborden").alias("_subs"),
+        total("entrega_on_time").alias("_on_time"),
+        count_rows().alias("_rows"),
+        F.sum("dias_retraso").alias("_delay_sum"),
+        F.count("dias_retraso").alias("_delay_n"),
+        total("flag_no_entregado").alias("_undelivered"),
+        F.min("row_seq").alias("_first"),
     )
-    keyed = trips.where(F.col("patente").isNotNull())
-    clients = distinct_list(keyed, "patente", "commerce", "commerce_clientes")
-    regions = distinct_list(keyed, "patente", "region", "regiones_cubiertas")
-    joined = metrics.join(clients, "patente", "left").join(regions, "patente", "left")
-    return joined.select(
+    per_plate = fine.groupBy("patente").agg(
+        F.sum("_subs").cast("bigint").alias("total_entregas"),
+        F.sum("_on_time").cast("bigint").alias("on_time_count"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_delay_sum").alias("_delay_sum"),
+        F.sum("_delay_n").alias("_delay_n"),
+        F.sum("_undelivered").cast("bigint").alias("no_entregados"),
+        _first_seen_list("commerce").alias("commerce_clientes"),
+        _first_seen_list("region").alias("regiones_cubiertas"),
+        F.size(F.collect_set("id_ruta")).cast("bigint").alias("rutas_asignadas"),
+    )
+    return per_plate.select(
         "patente",
         "total_entregas",
         "on_time_count",
