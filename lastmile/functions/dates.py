@@ -10,6 +10,23 @@ from lastmile.functions._col import ColumnOrName, as_col
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * F.lit(1_000_000) + seconds.cast("bigint")
+
+
+def wall_clock_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
+
+    Built from calendar days and time of day of the ``timestamp_ntz``
+    values, never through a zoned timestamp, so a daylight-saving change in
+    the session time zone cannot add or remove an hour.
+    """
+    s, e = as_col(start), as_col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
+    return days * F.lit(MICROS_PER_DAY) + (_micros_of_day(e) - _micros_of_day(s))
+
+
 def elapsed_days(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Whole days elapsed from ``start`` to ``end``, floored and signed.
 
@@ -17,7 +34,7 @@ def elapsed_days(end: ColumnOrName, start: ColumnOrName) -> Column:
     midnights and ``timestampdiff(DAY)`` truncates towards zero; this floors
     exactly in integer arithmetic.  Null when either side is null.
     """
-    micros = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
+    micros = wall_clock_micros(start, end)
     whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
     return F.call_function("div", whole, F.lit(MICROS_PER_DAY)).cast("bigint")
 

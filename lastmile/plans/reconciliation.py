@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastmile import schemas
 from lastmile.functions import strip_text
+from lastmile.functions.dates import wall_clock_micros
 from lastmile.operators.grouping import group_metrics
 from lastmile.operators.joins import join_small
 from lastmile.operators.measures import count_present, count_rows, count_unique, count_where, rounded_mean, rounded_rate
@@ -111,8 +112,8 @@ def late_workbook_report(deliveries: DataFrame, limit_hours: float = 24.0) -> Da
     deliveries sorted by cut-off: the earliest arrival among strictly later
     cut-offs, compared with the delivery's own arrival.  No pairs are built.
     """
-    hours = F.timestamp_diff("SECOND", F.col("fecha_corte"), F.col("recibido_en")) / F.lit(3600.0)
-    cut_micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("fecha_corte"))
+    hours = wall_clock_micros("fecha_corte", "recibido_en") / F.lit(3_600_000_000.0)
+    cut_micros = wall_clock_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("fecha_corte"))
     later = Window.partitionBy("centro", "hoja").orderBy(F.col("_cut").desc()).rangeBetween(Window.unboundedPreceding, -1)
     flagged = (
         deliveries.withColumn("_cut", cut_micros)

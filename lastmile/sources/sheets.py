@@ -18,12 +18,29 @@ def read_landed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a small landed table over the session's cores.
+
+    Parquet splits by row group, so a small file written as one big row
+    group is scanned by a single task and all per-row cleaning runs on one
+    core.  Only when the scan has fewer partitions than the default
+    parallelism are the rows hash-partitioned on ``keys``; a large table,
+    split into many partitions by the scan, is left as read.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def read_trips_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_landed(spark, source_dir, schemas.TRIPS_TABLE)
+    rows = read_landed(spark, source_dir, schemas.TRIPS_TABLE)
+    return spread(rows, [schemas.FILE_COLUMN, schemas.ROW_COLUMN])
 
 
 def read_returns_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_landed(spark, source_dir, schemas.RETURNS_TABLE)
+    rows = read_landed(spark, source_dir, schemas.RETURNS_TABLE)
+    return spread(rows, [schemas.FILE_COLUMN, schemas.ROW_COLUMN])
 
 
 def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ def test_days_are_floored_elapsed_time(spark):
     assert all(r["d"] == r["want"] for r in out.collect())
 
 
+def test_days_ignore_daylight_saving_changes(spark):
+    # The session zone (America/Santiago) moved its clocks forward at
+    # 2025-09-07 00:00; 24h30m on the wall clock is still one whole day.
+    df = spark.createDataFrame([("2025-09-06 12:00:00", "2025-09-07 12:30:00"), ("2025-04-05 12:00:00", "2025-04-06 11:30:00")], "a string, b string")
+    out = df.select(elapsed_days(F.col("b").cast("timestamp_ntz"), F.col("a").cast("timestamp_ntz")).alias("d"))
+    assert [r["d"] for r in out.collect()] == [1, 0]
+
+
 def test_flags_are_never_null(spark):
     df = spark.createDataFrame([(0, "Terminado"), (1, None), (None, "Pendiente"), (-3, "terminado")], "d long, e string")
     got = df.select(on_time_flag("d"), undelivered_flag("e")).collect()
