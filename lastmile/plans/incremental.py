@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lastmile import schemas
-from lastmile.operators.joins import bounded_broadcast, join_small
+from lastmile.operators.joins import join_small
 from lastmile.plans.reconciliation import workbook_cutoffs
 from lastmile.plans.sql_parts import SILVER_TRIPS_CTE
 
@@ -129,8 +129,14 @@ class WorkbookLoader:
             hojas = batch.select("archivo", "hoja").distinct()
             for sheet, rows in sheets.items():
                 wanted = last.join(hojas.where(F.col("hoja") == sheet), "archivo").select("archivo", "carga_id")
+                # At most batch_size names: pushed into the scan as an IN
+                # filter, so only the batch's workbooks are read.
+                names = [r["archivo"] for r in wanted.select("archivo").collect()]
+                if not names:
+                    continue
                 loaded = (
-                    rows.join(bounded_broadcast(wanted), schemas.FILE_COLUMN, "inner")
+                    rows.where(F.col(schemas.FILE_COLUMN).isin(names))
+                    .join(F.broadcast(wanted), schemas.FILE_COLUMN, "inner")
                     .dropDuplicates([schemas.FILE_COLUMN, schemas.ROW_COLUMN])
                     .withColumn("lote", F.lit(number))
                 )
@@ -215,8 +221,9 @@ class TripStateMerger:
         trip_rows, _ = versioned_trips(trips, deliveries)
 
         def apply(batch: DataFrame, number: int) -> None:
-            files = batch.select(F.col("archivo").alias("_archivo")).distinct()
-            rows = trip_rows.join(bounded_broadcast(files), "_archivo", "left_semi")
+            # At most batch_size names, pushed down as an IN filter.
+            names = [r["archivo"] for r in batch.select("archivo").distinct().collect()]
+            rows = trip_rows.where(F.col("_archivo").isin(names))
             _write_partition(workbook_versions(rows).withColumn("lote", F.lit(number)), self.path)
 
         return self.batches.run(deliveries, batch_size, apply, max_batches)
