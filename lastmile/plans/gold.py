@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions import calendar_attributes, date_key
 from lastmile.functions.flags import COMPLETED
-from lastmile.operators.grouping import group_metrics
+from lastmile.operators.grouping import additive_with_distincts, group_metrics
 from lastmile.operators.joins import join_small
 from lastmile.operators.measures import (
     count_present,
@@ -60,19 +60,32 @@ def delivery_partials(trips: DataFrame, returns: DataFrame) -> DataFrame:
     """One row with the raw (unrounded) parts of the overall KPIs."""
     cols = ["estado", "entrega_on_time", "flag_no_entregado", "dias_retraso", "id_ruta", "patente", "volumen"]
     both = _trips_and_returns(trips, returns, cols)
-    return both.agg(
-        count_where(F.col("_trip")).alias("total_viajes"),
-        count_where(F.col("estado") == COMPLETED).alias("viajes_terminados"),
-        count_where(F.col("estado") == "Pendiente").alias("viajes_pendientes"),
-        count_where(F.col("estado") == "Planificado").alias("viajes_planificados"),
-        total("entrega_on_time").alias("viajes_on_time"),
-        total("flag_no_entregado").alias("no_entregados"),
-        F.sum("dias_retraso").alias("_delay_sum"),
-        F.count("dias_retraso").alias("_delay_n"),
-        count_where(~F.col("_trip")).alias("total_devoluciones"),
-        count_unique("id_ruta").alias("rutas_unicas"),
-        count_unique("patente").alias("patentes_activas"),
-        volume_sum("volumen").alias("_volume"),
+    return additive_with_distincts(
+        both,
+        [],
+        {
+            "total_viajes": count_where(F.col("_trip")),
+            "viajes_terminados": count_where(F.col("estado") == COMPLETED),
+            "viajes_pendientes": count_where(F.col("estado") == "Pendiente"),
+            "viajes_planificados": count_where(F.col("estado") == "Planificado"),
+            "viajes_on_time": total("entrega_on_time"),
+            "no_entregados": total("flag_no_entregado"),
+            "_delay_sum": F.sum("dias_retraso"),
+            "_delay_n": F.count("dias_retraso"),
+            "total_devoluciones": count_where(~F.col("_trip")),
+            "_volume": volume_sum("volumen"),
+        },
+        {"rutas_unicas": "id_ruta", "patentes_activas": "patente"},
+    ).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (
+            "total_viajes", "viajes_terminados", "viajes_pendientes", "viajes_planificados",
+            "viajes_on_time", "no_entregados")],
+        "_delay_sum",
+        F.coalesce(F.col("_delay_n"), F.lit(0)).alias("_delay_n"),
+        F.coalesce(F.col("total_devoluciones"), F.lit(0)).cast("bigint").alias("total_devoluciones"),
+        "rutas_unicas",
+        "patentes_activas",
+        F.coalesce(F.col("_volume"), F.lit(0).cast("decimal(18,8)")).alias("_volume"),
     )
 
 
@@ -124,9 +137,9 @@ def kpi_by_client(trips: DataFrame, run_ts: str) -> DataFrame:
     ``total_viajes`` counts rows with a sub-order while the rates divide by
     all of the client's rows, as the scorecard has always been defined.
     """
-    parts = group_metrics(
-        trips,
-        "commerce",
+    parts = additive_with_distincts(
+        trips.where(F.col("commerce").isNotNull()),
+        ["commerce"],
         {
             "total_viajes": count_present("suborden"),
             "on_time_count": total("entrega_on_time"),
@@ -135,17 +148,16 @@ def kpi_by_client(trips: DataFrame, run_ts: str) -> DataFrame:
             "_delay_n": F.count("dias_retraso"),
             "no_entregados": total("flag_no_entregado"),
             "_volume": volume_sum("volumen"),
-            "rutas_unicas": count_unique("id_ruta"),
-            "patentes_unicas": count_unique("patente"),
         },
+        {"rutas_unicas": "id_ruta", "patentes_unicas": "patente"},
     )
     return parts.select(
         "commerce",
-        "total_viajes",
-        "on_time_count",
+        F.col("total_viajes").cast("bigint").alias("total_viajes"),
+        F.col("on_time_count").cast("bigint").alias("on_time_count"),
         rounded_rate("on_time_count", "_rows").alias("pct_on_time"),
         rounded_mean("_delay_sum", "_delay_n").alias("lead_time_prom_dias"),
-        "no_entregados",
+        F.col("no_entregados").cast("bigint").alias("no_entregados"),
         rounded_rate("no_entregados", "_rows").alias("pct_no_entregado"),
         rounded_volume("_volume").alias("volumen_total"),
         "rutas_unicas",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastmile import schemas
 from lastmile.functions import round_half_even
 from lastmile.functions.flags import COMPLETED
-from lastmile.operators.grouping import distinct_values, group_metrics, null_counts, value_counts
+from lastmile.operators.grouping import additive_with_distincts, distinct_values, group_metrics, null_counts, value_counts
 from lastmile.operators.measures import (
     count_rows,
     count_unique,
@@ -34,14 +34,28 @@ NO_REASON_LABEL = "Sin observación"
 
 def quality_report(trips: DataFrame) -> DataFrame:
     """One-row quality summary of Silver trips, null dates after parsing."""
-    return trips.agg(
-        count_rows().alias("filas"),
-        round_half_even(flag_rate("entrega_on_time"), 2).alias("pct_on_time"),
-        round_half_even(flag_rate("flag_no_entregado"), 2).alias("pct_no_entregado"),
-        rounded_volume(volume_sum("volumen")).alias("volumen_total"),
-        count_unique("id_ruta").alias("rutas_unicas"),
-        count_unique("patente").alias("patentes_unicas"),
-        *[count_where(F.col(c).isNull()).alias(f"nulos_{c}") for c in schemas.TRIP_DATE_COLUMNS],
+    nulls = [f"nulos_{c}" for c in schemas.TRIP_DATE_COLUMNS]
+    parts = additive_with_distincts(
+        trips,
+        [],
+        {
+            "filas": count_rows(),
+            "_on_time": total("entrega_on_time"),
+            "_undelivered": total("flag_no_entregado"),
+            "_volume": volume_sum("volumen"),
+            **{n: count_where(F.col(c).isNull()) for n, c in zip(nulls, schemas.TRIP_DATE_COLUMNS)},
+        },
+        {"rutas_unicas": "id_ruta", "patentes_unicas": "patente"},
+    )
+    filas = F.coalesce(F.col("filas"), F.lit(0)).cast("bigint")
+    return parts.select(
+        filas.alias("filas"),
+        rounded_rate("_on_time", "filas").alias("pct_on_time"),
+        rounded_rate("_undelivered", "filas").alias("pct_no_entregado"),
+        rounded_volume(F.coalesce(F.col("_volume"), F.lit(0).cast("decimal(18,8)"))).alias("volumen_total"),
+        "rutas_unicas",
+        "patentes_unicas",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in nulls],
     )
 
 

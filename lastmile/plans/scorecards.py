@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import date_key, fold_accents, round_half_even, squeeze_spaces
 from lastmile.functions.dates import weekday_index
 from lastmile.functions.text import WHITESPACE_CLASS
-from lastmile.operators.grouping import group_metrics
+from lastmile.operators.grouping import additive_with_distincts, group_metrics
 from lastmile.operators.measures import (
     count_rows,
     count_unique,
@@ -35,15 +35,21 @@ from lastmile.plans.sql_parts import SILVER_TRIPS_CTE, rate_sql, round_sql, stri
 def service_scorecard(
     trips: DataFrame,
     keys: Sequence[str],
-    extra: Mapping[str, Column] | None = None,
+    distinct: Mapping[str, str] | None = None,
     leading: Sequence[Column] = (),
 ) -> DataFrame:
     """Service level per non-null key: trips, on-time and undelivered counts
-    and rates, mean delay and volume, plus ``extra`` measures."""
-    measures = dict(service_level_partials())
-    measures.update(extra or {})
-    parts = group_metrics(trips, list(keys), measures)
-    return parts.select(*keys, *leading, *service_level_columns(), *[F.col(n) for n in (extra or {})])
+    and rates, mean delay and volume, plus exact distinct counts of the
+    columns named in ``distinct`` (output name to column)."""
+    keyed = trips
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    distinct = dict(distinct or {})
+    if distinct:
+        parts = additive_with_distincts(keyed, list(keys), service_level_partials(), distinct)
+    else:
+        parts = keyed.groupBy(*keys).agg(*[m.alias(n) for n, m in service_level_partials().items()])
+    return parts.select(*keys, *leading, *service_level_columns(), *[F.col(n) for n in distinct])
 
 
 def _ranked(df: DataFrame, key: str) -> DataFrame:
@@ -57,20 +63,21 @@ def kpi_by_region(trips: DataFrame) -> DataFrame:
 
 def kpi_by_transport_centre(trips: DataFrame) -> DataFrame:
     """Scorecard per transport centre with its routes and plates."""
-    extra = {"rutas": count_unique("id_ruta"), "patentes": count_unique("patente")}
+    extra = {"rutas": "id_ruta", "patentes": "patente"}
     return _ranked(service_scorecard(trips, ["centro_transporte"], extra), "centro_transporte")
 
 
 def kpi_by_carrier(trips: DataFrame) -> DataFrame:
     """Scorecard per carrier company with its routes and fleet."""
-    extra = {"rutas": count_unique("id_ruta"), "patentes": count_unique("patente")}
+    extra = {"rutas": "id_ruta", "patentes": "patente"}
     return _ranked(service_scorecard(trips, ["empresa"], extra), "empresa")
 
 
 def kpi_by_route(trips: DataFrame) -> DataFrame:
     """Scorecard per route with its plates and service days."""
-    extra = {"patentes": count_unique("patente"), "dias": count_unique(F.to_date("fecha_pactada"))}
-    return _ranked(service_scorecard(trips, ["id_ruta"], extra), "id_ruta")
+    dated = trips.withColumn("_dia", F.to_date("fecha_pactada"))
+    extra = {"patentes": "patente", "dias": "_dia"}
+    return _ranked(service_scorecard(dated, ["id_ruta"], extra), "id_ruta")
 
 
 def otd_by_month(trips: DataFrame) -> DataFrame:
@@ -102,20 +109,23 @@ def monthly_client_scorecard(trips: DataFrame) -> DataFrame:
 
 def vehicle_daily_load(trips: DataFrame) -> DataFrame:
     """Trips, routes, stops, volume and failures per plate and promised day."""
-    keyed = trips.withColumn("fecha", F.to_date("fecha_pactada"))
-    parts = group_metrics(
+    keyed = trips.withColumn("fecha", F.to_date("fecha_pactada")).where(
+        F.col("patente").isNotNull() & F.col("fecha").isNotNull()
+    )
+    parts = additive_with_distincts(
         keyed,
         ["patente", "fecha"],
-        {
-            "viajes": count_rows(),
-            "rutas": count_unique("id_ruta"),
-            "paradas": count_unique("posicion_ruta"),
-            "_volume": volume_sum("volumen"),
-            "no_entregados": total("flag_no_entregado"),
-        },
+        {"viajes": count_rows(), "_volume": volume_sum("volumen"), "no_entregados": total("flag_no_entregado")},
+        {"rutas": "id_ruta", "paradas": "posicion_ruta"},
     )
     return parts.select(
-        "patente", "fecha", "viajes", "rutas", "paradas", rounded_volume("_volume").alias("volumen_total"), "no_entregados"
+        "patente",
+        "fecha",
+        F.col("viajes").cast("bigint").alias("viajes"),
+        "rutas",
+        "paradas",
+        rounded_volume("_volume").alias("volumen_total"),
+        F.col("no_entregados").cast("bigint").alias("no_entregados"),
     ).orderBy("patente", "fecha")
 
 
