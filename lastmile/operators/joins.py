@@ -15,13 +15,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFram
     """Return ``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
     The side is persisted and counted first, so the broadcast decision rests
-    on its real size rather than an estimate.  A larger side is returned
+    on its real size rather than an estimate, and the rows counted are the
+    rows broadcast.  A larger side is released from the cache, returned
     unmarked and joins by shuffle instead.
     """
     limit = max_rows if max_rows is not None else settings.broadcast_max_rows(small.sparkSession)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= limit:
-        return F.broadcast(small)
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= limit:
+        return F.broadcast(cached)
+    cached.unpersist()
     return small
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import schemas
-from lastmile.operators.columns import column, drop_unnamed_columns, rename_columns, require_columns
+from lastmile.operators.columns import add_lineage, column, drop_unnamed_columns, rename_columns, require_columns
 from lastmile.operators.sequencing import with_row_seq
 
 _LANDING = (schemas.FILE_COLUMN, schemas.ROW_COLUMN)
@@ -25,14 +25,13 @@ def _land(df: DataFrame, sheet_columns: list[str], source: str, run_ts: str, ord
     else:
         # Aggregations that never order rows skip the rank join.
         seq = F.lit(None).cast("bigint").alias("row_seq")
-    return df.select(
+    landed = df.select(
         seq,
         *[column(c) for c in sheet_columns],
         *[column(c) for c in extras],
-        F.lit(run_ts).alias("_ingesta_timestamp"),
-        F.lit(source).alias("_fuente"),
-        F.col(schemas.FILE_COLUMN).alias("_archivo"),
+        F.col(schemas.FILE_COLUMN).alias("_file"),
     )
+    return add_lineage(landed, source, run_ts, F.col("_file")).drop("_file")
 
 
 def bronze_trips(raw: DataFrame, run_ts: str, order_key: bool = True) -> DataFrame:

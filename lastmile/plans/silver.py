@@ -24,7 +24,7 @@ from lastmile.functions import (
     title_case,
     undelivered_flag,
 )
-from lastmile.operators.columns import column
+from lastmile.operators.columns import column, drop_metadata, stamp_layer
 
 _TRIP_TEXT = [n for n in schemas.TRIP_HEADERS.values() if n != "volumen"]
 
@@ -98,7 +98,7 @@ def silver_returns(bronze: DataFrame, run_ts: str) -> DataFrame:
     whole days from the trip to the return."""
     titled = set(schemas.RETURN_TITLED_COLUMNS)
     dates = set(schemas.RETURN_DATE_COLUMNS)
-    names = [c for c in bronze.columns if not c.startswith("_") and c != "row_seq"]
+    names = [c for c in drop_metadata(bronze).columns if c != "row_seq"]
 
     def clean(name: str):
         if name in titled:
@@ -108,9 +108,5 @@ def silver_returns(bronze: DataFrame, run_ts: str) -> DataFrame:
         return column(name)
 
     out = bronze.select(F.col("row_seq"), *[clean(n).alias(n) for n in names])
-    return out.withColumns(
-        {
-            "dias_hasta_devolucion": elapsed_days("fecha_devolucion", "fecha_viaje"),
-            "_silver_timestamp": F.lit(run_ts),
-        }
-    )
+    derived = out.withColumn("dias_hasta_devolucion", elapsed_days("fecha_devolucion", "fecha_viaje"))
+    return stamp_layer(derived, "silver", run_ts)

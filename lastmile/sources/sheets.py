@@ -27,8 +27,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     parallelism are the rows hash-partitioned on ``keys``; a large table,
     split into many partitions by the scan, is left as read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as is.
+        return df
+    if scanned < target:
         return df.repartition(target, *keys)
     return df
 

@@ -26,7 +26,10 @@ def test_no_python_evaluation(spark, small_dir, name):
 
 
 def test_silver_projection_is_code_generated(spark, small_dir):
-    plan = plan_of(jobs.silver_trips_from(spark, small_dir, order_key=False))
+    df = jobs.silver_trips_from(spark, small_dir, order_key=False)
+    # Adaptive plans show their final, code-generated stages once executed.
+    df.collect()
+    plan = plan_of(df).split("Initial Plan")[0]
     lines = [ln.strip() for ln in plan.splitlines() if "Project [" in ln]
     assert lines and all(ln.lstrip("+- :").startswith("*(") for ln in lines), lines[:2]
 
