@@ -31,12 +31,14 @@ def elapsed_days(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Whole days elapsed from ``start`` to ``end``, floored and signed.
 
     One hour early gives -1 and 23:59 late gives 0.  ``datediff`` would count
-    midnights and ``timestampdiff(DAY)`` truncates towards zero; this floors
-    exactly in integer arithmetic.  Null when either side is null.
+    midnights and ``timestampdiff(DAY)`` truncates towards zero; this floors.
+    Null when either side is null.
     """
-    micros = wall_clock_micros(start, end)
-    whole = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.call_function("div", whole, F.lit(MICROS_PER_DAY)).cast("bigint")
+    # The difference is referenced once, so a filter on the result (which
+    # Spark evaluates without sharing subexpressions) parses each date once.
+    # The double quotient floors exactly: times carry whole seconds and
+    # stay within years 1..9999, far from the precision limit.
+    return F.floor(wall_clock_micros(start, end) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
 def date_key(c: ColumnOrName) -> Column:

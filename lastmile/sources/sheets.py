@@ -9,23 +9,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastmile import schemas
 
+SPREAD_SEED = 17
+
 
 def read_landed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read ``<source_dir>/<table>.parquet``."""
     return spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a small landed table over the session's cores.
 
     Parquet splits by row group, so a small file written as one big row
     group is scanned by a single task and all per-row cleaning runs on one
     core.  Only when the scan has fewer partitions than the default
-    parallelism are the rows hash-partitioned on ``keys``; a large table,
-    split into many partitions by the scan, is left as read.
+    parallelism are the rows redistributed; a large table, split into many
+    partitions by the scan, is left as read.  The partition key is a seeded
+    random number: Catalyst does not push filters through a shuffle on a
+    non-deterministic key, so the filters on cleaned columns (and the
+    cleaning inside them) run after the rows are spread, not in the single
+    scan task.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
@@ -34,18 +41,18 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
         # Sessions without RDD access (Spark Connect) read the table as is.
         return df
     if scanned < target:
-        return df.repartition(target, *keys)
+        return df.repartition(target, F.rand(SPREAD_SEED))
     return df
 
 
 def read_trips_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = read_landed(spark, source_dir, schemas.TRIPS_TABLE)
-    return spread(rows, [schemas.FILE_COLUMN, schemas.ROW_COLUMN])
+    return spread(rows)
 
 
 def read_returns_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = read_landed(spark, source_dir, schemas.RETURNS_TABLE)
-    return spread(rows, [schemas.FILE_COLUMN, schemas.ROW_COLUMN])
+    return spread(rows)
 
 
 def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ MODULES = [
     "lastmile.plans.quality",
     "lastmile.plans.refresh",
     "lastmile.plans.incremental",
+    "lastmile.plans.approximate",
     "lastmile.streaming.dashboards",
 ]
 
