@@ -516,3 +516,15 @@ def upsert_latest_trip_state(
     _, quarantined = incremental.versioned_trips(trips, deliveries)
     store.write(STATE_QUARANTINE_TABLE, quarantined)
     return store.write(STATE_TABLE, merger.current())
+
+
+# Further scorecards of the same operation.
+
+def carrier_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service level per carrier company and promised month."""
+    return scorecards.carrier_monthly_scorecard(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def return_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns per bucket of days between trip and return."""
+    return reconciliation.return_lag_distribution(silver_returns_from(spark, source_dir, order_key=False))

@@ -240,3 +240,63 @@ SELECT r.archivo, r.hoja, CAST(r.entregas AS BIGINT) AS entregas, r.primera_rece
   CAST(coalesce(c.filas, 0) AS BIGINT) AS filas, CAST(coalesce(c.filas_distintas, 0) AS BIGINT) AS filas_distintas
 FROM r LEFT JOIN c ON r.archivo = c.archivo AND r.hoja = c.hoja ORDER BY r.archivo
 """
+
+
+# Days from trip to return, in display order: (label, lower, upper), bounds
+# inclusive, None meaning open.
+RETURN_LAG_BUCKETS = [
+    ("< 0", None, -1),
+    ("0-1", 0, 1),
+    ("2-3", 2, 3),
+    ("4-7", 4, 7),
+    ("8-14", 8, 14),
+    ("15-30", 15, 30),
+    ("> 30", 31, None),
+]
+NO_LAG_LABEL = "sin dato"
+
+
+def return_lag_distribution(returns: DataFrame) -> DataFrame:
+    """Returns per bucket of whole days between the trip and the return,
+    every bucket present, to size the reverse-logistics window.
+
+    One global pass counts every bucket; the row is unpacked into one row per
+    bucket, so empty buckets show 0 without a join.
+    """
+    lag = F.col("dias_hasta_devolucion")
+
+    def inside(lo, hi):
+        cond = lag.isNotNull()
+        if lo is not None:
+            cond = cond & (lag >= lo)
+        if hi is not None:
+            cond = cond & (lag <= hi)
+        return cond
+
+    preds = [(label, inside(lo, hi)) for label, lo, hi in RETURN_LAG_BUCKETS] + [(NO_LAG_LABEL, lag.isNull())]
+    counts = returns.agg(count_rows().alias("_all"), *[F.count_if(p).alias(f"_b{i}") for i, (_, p) in enumerate(preds)])
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(i + 1).cast("int").alias("orden"), F.lit(label).alias("tramo"), F.col(f"_b{i}").alias("devoluciones"))
+        for i, (label, _) in enumerate(preds)
+    ]))
+    return counts.select("_all", rows).select(
+        "orden", "tramo", "devoluciones", rounded_rate("devoluciones", "_all").alias("pct")
+    ).orderBy("orden")
+
+
+RETURN_LAG_DISTRIBUTION_SQL = f"""
+WITH {SILVER_RETURNS_CTE},
+b(orden, tramo, lo, hi) AS (VALUES (1, '< 0', NULL, -1), (2, '0-1', 0, 1), (3, '2-3', 2, 3), (4, '4-7', 4, 7),
+  (5, '8-14', 8, 14), (6, '15-30', 15, 30), (7, '> 30', 31, NULL), (8, 'sin dato', NULL, NULL)),
+c AS (
+  SELECT b.orden, b.tramo, count(r.row_seq) AS devoluciones FROM b LEFT JOIN silver_returns r ON
+    CASE WHEN b.orden = 8 THEN r.dias_hasta_devolucion IS NULL
+    ELSE r.dias_hasta_devolucion IS NOT NULL AND (b.lo IS NULL OR r.dias_hasta_devolucion >= b.lo)
+      AND (b.hi IS NULL OR r.dias_hasta_devolucion <= b.hi) END
+  GROUP BY 1, 2
+),
+n AS (SELECT count(*) AS n FROM silver_returns)
+SELECT CAST(orden AS INTEGER) AS orden, tramo, CAST(devoluciones AS BIGINT) AS devoluciones,
+  {rate_sql('devoluciones', 'n.n')} AS pct
+FROM c, n ORDER BY orden
+"""

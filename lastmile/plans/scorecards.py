@@ -388,3 +388,27 @@ SELECT "Region" AS region_original,
   CAST(count(*) AS BIGINT) AS filas
 FROM viajes_diarios WHERE "Region" IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def carrier_monthly_scorecard(trips: DataFrame) -> DataFrame:
+    """Service level per carrier company and promised year-month, to follow
+    subcontractor performance over time."""
+    keyed = trips.withColumn("anio_mes", F.date_format("fecha_pactada", "yyyy-MM"))
+    card = service_scorecard(keyed, ["empresa", "anio_mes"], {"patentes": "patente"})
+    return card.orderBy("empresa", "anio_mes")
+
+
+CARRIER_MONTHLY_SCORECARD_SQL = f"""
+WITH {SILVER_TRIPS_CTE},
+k AS (SELECT *, strftime(fecha_pactada, '%Y-%m') AS anio_mes FROM silver),
+g AS (
+  SELECT empresa, anio_mes, count(*) AS viajes, sum(entrega_on_time) AS on_time, sum(flag_no_entregado) AS no_entregados,
+    avg(dias_retraso) AS m_delay, coalesce(sum(CAST(volumen AS DECIMAL(18,8))), 0) AS vol, count(DISTINCT patente) AS patentes
+  FROM k WHERE empresa IS NOT NULL AND anio_mes IS NOT NULL GROUP BY 1, 2
+)
+SELECT empresa, anio_mes, CAST(viajes AS BIGINT) AS viajes, CAST(on_time AS BIGINT) AS on_time,
+  {rate_sql('on_time', 'viajes')} AS pct_on_time, CAST(no_entregados AS BIGINT) AS no_entregados,
+  {rate_sql('no_entregados', 'viajes')} AS pct_no_entregado, {round_sql('m_delay', 2)} AS retraso_prom_dias,
+  CAST(round_even(vol, 4) AS DOUBLE) AS volumen_total, CAST(patentes AS BIGINT) AS patentes
+FROM g ORDER BY empresa, anio_mes
+"""
