@@ -72,7 +72,7 @@ def approx_distinct_counts_by_centre(trips: DataFrame) -> DataFrame:
     return parts.orderBy("centro_transporte")
 
 
-# Reference query: exact nearest-rank percentiles, which the approximate
+# Plain-SQL statement: exact nearest-rank percentiles, which the approximate
 # scorecard also accepts.
 APPROX_DELAY_PERCENTILES_BY_CLIENT_SQL = f"""
 WITH {SILVER_TRIPS_CTE},

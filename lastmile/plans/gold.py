@@ -327,7 +327,7 @@ def top_return_reasons(returns: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 KPI_DELIVERIES_SQL = f"""
 WITH {SILVER_TRIPS_CTE},

@@ -68,7 +68,7 @@ def dedupe_silver_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 QUARANTINE_BAD_TRIP_ROWS_SQL = f"""
 WITH b AS (

@@ -164,7 +164,7 @@ def redelivered_workbooks(deliveries: DataFrame, trips_sheet: DataFrame, returns
     ).orderBy(f)
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 RETURNS_BY_VEHICLE_SQL = f"""
 WITH {SILVER_TRIPS_CTE}, {SILVER_RETURNS_CTE},

@@ -94,7 +94,7 @@ def refresh_all_layers(
 
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 _TRIP_HEADER_LIST = ", ".join(f'v."{h}"' for h in schemas.TRIP_HEADERS)
 _SILVER_TRIP_COLUMNS = (

@@ -242,7 +242,7 @@ def completed_on_time_rate(trips: DataFrame) -> DataFrame:
     return parts.select("terminados", "on_time", rounded_rate("on_time", "terminados").alias("pct_on_time_terminados"))
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 QUALITY_REPORT_SQL = f"""
 WITH {SILVER_TRIPS_CTE}

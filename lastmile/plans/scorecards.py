@@ -256,7 +256,7 @@ def normalize_region_accents(bronze: DataFrame) -> DataFrame:
     ).orderBy("region_original")
 
 
-# Reference queries over the landed tables.
+# The same results stated in plain SQL over the landed tables, for the tests.
 
 def _scorecard_sql(key_expr: str, key: str, extra: str = "", where: str = "", order: str = "") -> str:
     return f"""

@@ -1,6 +1,6 @@
-"""SQL text shared by the reference queries that test each job.
+"""SQL text shared by the plain-SQL statements that test each job.
 
-The reference queries restate each job's result in plain SQL over the
+These statements restate each job's result in plain SQL over the
 landed tables (registered as views named after them), for an independent
 engine to run.  These fragments restate the Silver cleaning rules once.
 """
@@ -121,6 +121,6 @@ silver_returns AS (
 )
 """
 
-# Placeholder run time that the reference queries stamp, matching the jobs'
+# Placeholder run time that the SQL statements stamp, matching the jobs'
 # default when no run time is configured.
 RUN_TS_SQL = "'1970-01-01T00:00:00'"

@@ -1,6 +1,6 @@
 """Sheet headers, their Silver names and the landed table layouts.
 
-Column names stay Spanish because they are the contract of the stored tables
+Column names stay Spanish because they are the interface of the stored tables
 and of the BI model built on them; the Python API is in English.
 """
 

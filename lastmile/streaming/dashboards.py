@@ -79,7 +79,7 @@ def finish_return_reasons(state: DataFrame) -> DataFrame:
 
 
 
-# Reference queries: once everything is consumed the streamed results equal
+# Plain-SQL statements: once everything is consumed the streamed results equal
 # these batch aggregates over the whole sheet.
 
 STREAMING_DAILY_OTD_SQL = f"""

@@ -1,4 +1,4 @@
-"""Every job that has a reference query gives the same rows as DuckDB
+"""Every job that has a plain-SQL statement gives the same rows as DuckDB
 running that query over the same landed tables.
 
 A job ``name`` in ``lastmile.jobs`` pairs with the constant ``NAME_SQL``
