@@ -29,7 +29,7 @@ MODULES = [
 ]
 
 
-def reference_pairs():
+def sql_pairs():
     pairs = []
     for mod_name in MODULES:
         mod = importlib.import_module(mod_name)
@@ -41,16 +41,16 @@ def reference_pairs():
     return pairs
 
 
-PAIRS = reference_pairs()
+PAIRS = sql_pairs()
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_statement_has_a_job():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference(spark, data_dir, folder, name, sql):
+def test_job_matches_sql_statement(spark, data_dir, folder, name, sql):
     source = os.path.join(data_dir, folder)
     if not os.path.isdir(source):
         source = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
