@@ -18,7 +18,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = "lastmile_" + hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        # The database lives in the store itself, not in the session's
+        # default warehouse folder.
+        location = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
