@@ -38,10 +38,20 @@ def _draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, key: list[str], seed: int = 0, rows_per_part: int = 1_000_000, least_parts: int = 96
+    rows: DataFrame,
+    shards: int,
+    key: list[str],
+    seed: int = 0,
+    rows_per_part: int = 20_000,
+    least_parts: int = 96,
+    most_parts: int = 1_000,
 ) -> DataFrame:
     """Adds ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in
-    each shard) to every row; input columns of these names are replaced."""
+    each shard) to every row; input columns of these names are replaced.
+
+    The matrix is drawn on the driver, so its side is bounded by
+    ``most_parts``; beyond that the parts grow with the rows and sort on disk.
+    """
     rows = rows.drop("shard", "slot")
     keys = [F.col(f"`{c}`") for c in key]
 
@@ -49,7 +59,7 @@ def shuffle_into_shards(
         return F.xxhash64(F.lit(f"{seed}/{salt}"), *keys)
 
     total = rows.count()
-    parts = max(least_parts, -(-total // rows_per_part))
+    parts = min(max(least_parts, -(-total // rows_per_part)), max(most_parts, shards))
     slices = -(-parts // shards)
     part = F.pmod(hashed(0), F.lit(parts))
     counts = {r["part"]: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
