@@ -8,6 +8,7 @@ joins the ids back in the order of the text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ class ChunkTable:
         self,
         split: Callable[[str], list[str]],
         segment: Callable[[list[str]], list[list[int]]],
-        limit: int = 250_000,
+        limit: int = 350_000,
         longest: int = 60,
     ):
         self.split, self.segment, self.limit, self.longest = split, segment, limit, longest
@@ -48,7 +49,7 @@ class ChunkTable:
             else:
                 new.append(chunk)
         for chunk, ids in zip(new, self.segment(new) if new else []):
-            table[chunk] = np.array(ids, dtype="<i4").tobytes()
+            table[chunk] = array("i", ids).tobytes()
             if len(chunk) > self.longest:
                 passing.append(chunk)
         found = [b"".join([table[c] for c in row]) for row in chunks]

@@ -33,6 +33,8 @@ from lastmile.llm.chunk_table import ChunkTable, groups, id_lists
 # across these borders.
 CHUNK = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \t-\r.,;:!?|$%&#*"()])|[^ \t-\r]+""")
 
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 FILE_OPTIONS = {
     "parquet.block.size": 64 << 20,
     "parquet.page.size": 256 << 10,
@@ -45,10 +47,16 @@ FILE_OPTIONS = {
 
 @lru_cache(maxsize=4)
 def word_table(tokenizer: str) -> ChunkTable:
-    library = Tokenizer.from_file(tokenizer)
+    library, lowered = Tokenizer.from_file(tokenizer), Tokenizer.from_file(tokenizer)
+    # Normalising Latin letters only means lower case, which is cheaper here.
+    lowered.normalizer = None
 
     def segment(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)]
+        latin = [LATIN.fullmatch(c) is not None for c in chunks]
+        quick = lowered.encode_batch_fast([c.lower() for c, plain in zip(chunks, latin) if plain], add_special_tokens=False)
+        rest = library.encode_batch_fast([c for c, plain in zip(chunks, latin) if not plain], add_special_tokens=False)
+        quick, rest = iter(quick), iter(rest)
+        return [next(quick if plain else rest).ids for plain in latin]
 
     return ChunkTable(CHUNK.findall, segment)
 
