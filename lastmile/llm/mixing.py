@@ -193,7 +193,9 @@ class Mixture:
             F.floor(F.col("slot") / F.col("blocks")).alias("turn"),
             permuted(F.col("slot"), F.col("blocks"), F.col("number"), seed).alias("block"),
         )
-        self.pieces = taken.join(cut, ["number", "block"]).select(
+        # Each run of slots is one small row before it is expanded, and Spark
+        # would judge the slots by that size and broadcast them.
+        self.pieces = taken.join(cut.hint("merge"), ["number", "block"]).select(
             "shard", "slot", "turn", "place", "first_word", "n_words"
         )
 

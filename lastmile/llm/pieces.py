@@ -39,17 +39,21 @@ def words_stand_alone(model: str) -> bool:
     return kept and not any(MARK in sp.id_to_piece(i).lstrip(MARK) for i in range(sp.vocab_size()))
 
 
+def marked_words(text: str) -> list[str]:
+    """Words of a text with their markers, less the one that the library puts
+    before every text."""
+    text = text.replace(MARK, " ")
+    if "  " in text or not text.strip(" ") == text or not text:
+        return [word[1:] for word in MARKED_WORD.findall(" " + text)] if text else []
+    return text.split(" ")
+
+
 @lru_cache(maxsize=4)
 def word_table(model: str) -> ChunkTable:
     sp = processor(model)
     if not words_stand_alone(model):
         return ChunkTable(lambda text: [text] if text else [], lambda texts: sp.encode(texts, num_threads=1), longest=0)
-    # The library puts one marker before a text, hence the added and the
-    # removed space.
-    return ChunkTable(
-        lambda text: MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [],
-        lambda words: sp.encode([w[1:] for w in words], num_threads=1),
-    )
+    return ChunkTable(marked_words, lambda words: sp.encode(words, num_threads=1))
 
 
 def encode(text: Column, model: str, ends: bool = True) -> Column:

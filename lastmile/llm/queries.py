@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import settings
-from lastmile.llm import language_id, pieces, quality, sharding, simhash, token_files
+from lastmile.llm import language_id, pieces, quality, search, sharding, simhash, token_files
 from lastmile.llm.digests import ids_crc32, ids_sha256
 from lastmile.llm.mixing import Mixture
 from lastmile.llm.samples import fold
@@ -96,3 +96,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), network.identify(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each document whose id is divisible by 50."""
+    docs = table(spark, folder, "documents")
+    return search.top_documents(docs, docs.where(F.col("doc_id") % 50 == 0), k=10)
