@@ -7,6 +7,7 @@ spaces, while the sheets carry tabs, no-break spaces and names such as
 
 from __future__ import annotations
 
+import sys
 import sys
 import unicodedata
 
@@ -54,18 +55,16 @@ def title_case(c: ColumnOrName) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Composed Latin letters with diacritics and their base letters.
+    """Composed letters with diacritics and their base letters.
 
-    Built by rule from the Unicode decomposition of the Latin-1 Supplement
-    and Latin Extended-A blocks: a letter whose canonical decomposition is an
-    ASCII letter followed only by combining marks maps to that ASCII letter.
+    Built by rule from all of Unicode: a letter whose canonical decomposition
+    is a letter followed only by combining marks maps to that letter.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0180):
-        ch = chr(code)
+    for ch in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         parts = unicodedata.normalize("NFD", ch)
         base, marks = parts[0], parts[1:]
-        if len(parts) > 1 and base.isascii() and base.isalpha() and all(
+        if len(parts) > 1 and base.isalpha() and all(
             unicodedata.combining(m) for m in marks
         ):
             src.append(ch)

@@ -30,7 +30,6 @@ from lastmile.plans import (
 from lastmile.sources import sheets
 from lastmile.streaming import dashboards, runner
 from lastmile.sources.store import TableStore
-from lastmile.sources.store import table_inventory as inventory
 
 
 def bronze_trips_from(spark: SparkSession, source_dir: str, run_ts: str | None = None, order_key: bool = True) -> DataFrame:
@@ -411,11 +410,10 @@ def table_inventory(spark: SparkSession, source_dir: str, run_ts: str | None = N
     """The stored tables with their layer and row count after a refresh."""
     ts = settings.run_ts(spark, run_ts)
     store = job_store(spark, "table_inventory", source_dir)
-    refresh.refresh_all_layers(
+    return refresh.refresh_all_layers(
         store, sheets.read_trips_sheet(spark, source_dir), sheets.read_returns_sheet(spark, source_dir), ts,
         f"{store.root}/exports",
     )
-    return inventory(store)
 
 
 def quarantine_bad_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,9 +424,12 @@ def quarantine_bad_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write Silver trips with exact repeats collapsed and return them."""
+    """Write Silver trips with exact repeats collapsed and return their main
+    columns."""
     store = job_store(spark, "dedupe_silver_trips", source_dir)
-    return store.write(DEDUPED_TABLE, quality.dedupe_silver_trips(silver_trips_from(spark, source_dir)))
+    return store.write(DEDUPED_TABLE, quality.dedupe_silver_trips(silver_trips_from(spark, source_dir))).select(
+        "row_seq", "suborden", "estado", "patente", "commerce", "fecha_pactada", "fecha_entrega_real", "dias_retraso", "copiado"
+    )
 
 
 # Streaming dashboards: the sheets' landing folder read as a file stream.
@@ -443,7 +444,7 @@ def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> tuple[str,
 
 def _run_stream(spark, name, source_dir, table, build, finish, order):
     schema = sheets.read_landed(spark, source_dir, table).schema
-    raw = runner.sheet_stream(spark, source_dir, f"{table}*.parquet", schema)
+    raw = runner.sheet_stream(spark, f"{source_dir}/{table}.parquet*", schema)
     output, progress = _stream_paths(spark, name, source_dir)
     runner.run_aggregate(build(raw), finish, output, progress)
     return spark.read.parquet(output).orderBy(*order)
@@ -513,9 +514,11 @@ def upsert_latest_trip_state(
     merger = incremental.TripStateMerger(spark, root)
     merger.run(deliveries, trips, batch_size, max_batches)
     store = TableStore(spark, root)
-    _, quarantined = incremental.versioned_trips(trips, deliveries)
+    mergeable, quarantined = incremental.versioned_trips(trips, deliveries)
     store.write(STATE_QUARANTINE_TABLE, quarantined)
-    return store.write(STATE_TABLE, merger.current())
+    # Before the first delivery the state is empty.
+    nothing = incremental.merge_state(incremental.workbook_versions(mergeable.where(F.lit(False))))
+    return store.write(STATE_TABLE, merger.current() or nothing)
 
 
 # Further scorecards of the same operation.

@@ -41,6 +41,7 @@ def dedupe_headers(names: Sequence[str | None], sep: str = "_") -> list[str]:
     Blank headers become ``""`` so that :func:`drop_unnamed_columns` can
     remove them; they are never numbered.
     """
+    taken = {str(n) for n in names if n is not None}
     seen: dict[str, int] = {}
     out = []
     for raw in names:
@@ -49,6 +50,9 @@ def dedupe_headers(names: Sequence[str | None], sep: str = "_") -> list[str]:
             out.append("")
             continue
         n = seen.get(name, 0)
+        # A number that makes another header's name is passed over.
+        while n and f"{name}{sep}{n}" in taken:
+            n += 1
         seen[name] = n + 1
         out.append(name if n == 0 else f"{name}{sep}{n}")
     return out

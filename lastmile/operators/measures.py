@@ -14,8 +14,9 @@ from lastmile.functions._col import ColumnOrName, as_col
 from lastmile.functions.numbers import percent, round_decimal_half_even, round_half_even
 
 # Volumes are summed as exact decimals so totals do not depend on the order
-# in which partitions are added; 8 decimals keep every sheet digit.
-VOLUME_DECIMAL = "decimal(18,8)"
+# in which partitions are added; 18 decimals keep every digit
+# of a sheet.
+VOLUME_DECIMAL = "decimal(38,18)"
 
 
 def count_rows() -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.operators.joins import join_small
 
 FILE_RANK_SHIFT = 1 << 32
 
@@ -30,6 +29,6 @@ def with_row_seq(
     df: DataFrame, file_col: str = "archivo", row_col: str = "fila", name: str = "row_seq"
 ) -> DataFrame:
     """Add ``row_seq`` (bigint) computed from the file rank and sheet row."""
-    ranked = join_small(df, file_ranks(df, file_col), on=file_col, how="left")
+    ranked = df.join(file_ranks(df, file_col), on=file_col, how="left")
     seq = F.col("_file_rank") * F.lit(FILE_RANK_SHIFT) + F.col(row_col).cast("bigint")
     return ranked.select(*[F.col(f"`{c}`") for c in df.columns], seq.cast("bigint").alias(name))

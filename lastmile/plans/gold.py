@@ -8,13 +8,12 @@ its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions import calendar_attributes, date_key
 from lastmile.functions.flags import COMPLETED
 from lastmile.operators.grouping import additive_with_distincts, group_metrics
-from lastmile.operators.joins import join_small
 from lastmile.operators.measures import (
     count_present,
     count_rows,
@@ -166,12 +165,12 @@ def kpi_by_client(trips: DataFrame, run_ts: str) -> DataFrame:
     ).orderBy("commerce")
 
 
-def _first_seen_list(value: str, order: str = "_first"):
-    """Aggregate: the group's distinct non-null ``value`` joined by ", " in
-    order of their smallest ``order``; null when there is none."""
-    pairs = F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value).alias("v")))))
-    ordered = F.array_distinct(F.transform(pairs, lambda p: p["v"]))
-    return F.when(F.size(ordered) > 0, F.array_join(ordered, ", "))
+def _first_seen_list(kind: str) -> Column:
+    """Aggregate: the plate's values of one kind joined by ", " in first-seen
+    order; null when there is none."""
+    listed = (F.col("kind") == kind) & F.col("value").isNotNull()
+    pairs = F.array_sort(F.collect_list(F.when(listed, F.struct("_first", "value"))))
+    return F.when(F.size(pairs) > 0, F.array_join(F.transform(pairs, lambda p: p["value"]), ", "))
 
 
 def kpi_by_vehicle(trips: DataFrame, run_ts: str) -> DataFrame:
@@ -180,10 +179,9 @@ def kpi_by_vehicle(trips: DataFrame, run_ts: str) -> DataFrame:
     Clients and regions served are listed in first-seen order.  Trips are
     first reduced to one row per (plate, client, region, route) with
     additive parts and the first row_seq (a partial aggregate, so a hot
-    plate is combined inside each task); one more aggregation per plate then
-    finishes the measures and both lists.  The lists only ever hold one
-    entry per such combination, never one per trip, and the trips are
-    scanned once.
+    plate is combined inside each task), then to one row per distinct client,
+    region and route of a plate.  The lists hold only distinct clients and
+    regions, routes are counted, and the trips are scanned once.
     """
     fine = trips.where(F.col("patente").isNotNull()).groupBy("patente", "commerce", "region", "id_ruta").agg(
         count_present("suborden").alias("_subs"),
@@ -194,16 +192,27 @@ def kpi_by_vehicle(trips: DataFrame, run_ts: str) -> DataFrame:
         total("flag_no_entregado").alias("_undelivered"),
         F.min("row_seq").alias("_first"),
     )
-    per_plate = fine.groupBy("patente").agg(
-        F.sum("_subs").cast("bigint").alias("total_entregas"),
-        F.sum("_on_time").cast("bigint").alias("on_time_count"),
-        F.sum("_rows").alias("_rows"),
-        F.sum("_delay_sum").alias("_delay_sum"),
-        F.sum("_delay_n").alias("_delay_n"),
-        F.sum("_undelivered").cast("bigint").alias("no_entregados"),
+    parts = ["_subs", "_on_time", "_rows", "_delay_sum", "_delay_n", "_undelivered"]
+    kinds = ["commerce", "region", "id_ruta"]
+    # Every combination counts once towards each of its three values; its
+    # additive parts go with the client.
+    entry = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in kinds]))
+    seen = (
+        fine.select("patente", "_first", *parts, entry.alias("_e"))
+        .groupBy("patente", F.col("_e.kind").alias("kind"), F.col("_e.value").alias("value"))
+        .agg(F.min("_first").alias("_first"), *[F.sum(p).alias(p) for p in parts])
+    )
+    summed = lambda p: F.sum(F.when(F.col("kind") == "commerce", F.col(p)))
+    per_plate = seen.groupBy("patente").agg(
+        summed("_subs").cast("bigint").alias("total_entregas"),
+        summed("_on_time").cast("bigint").alias("on_time_count"),
+        summed("_rows").alias("_rows"),
+        summed("_delay_sum").alias("_delay_sum"),
+        summed("_delay_n").alias("_delay_n"),
+        summed("_undelivered").cast("bigint").alias("no_entregados"),
         _first_seen_list("commerce").alias("commerce_clientes"),
         _first_seen_list("region").alias("regiones_cubiertas"),
-        F.size(F.collect_set("id_ruta")).cast("bigint").alias("rutas_asignadas"),
+        F.count(F.when(F.col("kind") == "id_ruta", F.col("value"))).alias("rutas_asignadas"),
     )
     return per_plate.select(
         "patente",
@@ -288,7 +297,7 @@ def fact_with_calendar(fact: DataFrame, dim: DataFrame) -> DataFrame:
         "suborden", "estado", "patente", "commerce", "fecha_key",
         "entrega_on_time", "flag_no_entregado", "dias_retraso", "volumen",
     )
-    joined = join_small(facts, cal, on="fecha_key", how="left")
+    joined = facts.join(cal, on="fecha_key", how="left")
     return joined.select(
         "suborden", "estado", "patente", "commerce", "fecha_key",
         "entrega_on_time", "flag_no_entregado", "dias_retraso", "volumen",
@@ -306,7 +315,7 @@ def fact_with_client_kpis(fact: DataFrame, kpis: DataFrame) -> DataFrame:
         F.col("volumen_total").alias("cliente_volumen_total"),
     )
     facts = fact.select("suborden", "commerce", "estado", "entrega_on_time", "flag_no_entregado")
-    joined = join_small(facts, card, on="commerce", how="left")
+    joined = facts.join(card, on="commerce", how="left")
     return joined.select(
         "suborden", "commerce", "estado", "entrega_on_time", "flag_no_entregado",
         "cliente_total_viajes", "cliente_pct_on_time", "cliente_pct_no_entregado", "cliente_volumen_total",

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lastmile import schemas
-from lastmile.operators.joins import join_small
 from lastmile.plans.reconciliation import workbook_cutoffs
 from lastmile.plans.sql_parts import SILVER_TRIPS_CTE
 
@@ -152,7 +151,7 @@ class WorkbookLoader:
         if data is None or log is None:
             return self.spark.createDataFrame([], self._empty_schema(cols))
         latest = latest_delivery_per_workbook(log.where(F.col("hoja") == sheet))
-        return join_small(data, latest, on=[schemas.FILE_COLUMN, "carga_id"], how="left_semi").select(*cols)
+        return data.join(latest, on=[schemas.FILE_COLUMN, "carga_id"], how="left_semi").select(*cols)
 
     @staticmethod
     def _empty_schema(cols: list[str]) -> str:
@@ -173,7 +172,7 @@ def versioned_trips(trips: DataFrame, deliveries: DataFrame) -> tuple[DataFrame,
     each with its version time, and quarantined rows (no sub-order, or a
     workbook with no delivery)."""
     cut = workbook_cutoffs(deliveries).withColumnRenamed(schemas.FILE_COLUMN, "_archivo")
-    joined = join_small(trips, cut, on="_archivo", how="left")
+    joined = trips.join(cut, on="_archivo", how="left")
     ok = F.col("suborden").isNotNull() & F.col("_corte").isNotNull()
     return joined.where(ok), joined.where(~ok).drop("_corte")
 

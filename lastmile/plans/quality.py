@@ -13,7 +13,7 @@ from lastmile.plans.sql_parts import SILVER_TRIPS_CTE, strip_sql, timestamp_sql,
 
 KNOWN_STATUSES = ["Terminado", "Pendiente", "Planificado"]
 # Plates are four upper-case ASCII letters followed by two digits.
-PLATE_PATTERN = r"^[A-Z]{4}[0-9]{2}$"
+PLATE_PATTERN = r"^[A-Z]{4}[0-9]{2}\z"
 
 
 def trip_row_problems(bronze: DataFrame) -> dict[str, F.Column]:
@@ -57,15 +57,15 @@ def dedupe_silver_trips(trips: DataFrame) -> DataFrame:
     Repeats are rows equal in all 25 cleaned sheet columns (nulls equal).
     Grouping on them keeps re-sent sub-orders with a new status apart; the
     partial aggregate collapses copies inside each task before the shuffle,
-    so a large group of copies does not overload one task.
+    so a large group of copies does not overload one task.  The result has
+    all Silver columns and can be de-duplicated again.
     """
-    derived = ["dias_retraso"]
-    grouped = trips.groupBy(*SHEET_SILVER_COLUMNS, *derived).agg(
-        F.min("row_seq").alias("row_seq"), F.count(F.lit(1)).alias("copiado")
-    )
-    return grouped.select(
-        "row_seq", "suborden", "estado", "patente", "commerce", "fecha_pactada", "fecha_entrega_real", "dias_retraso", "copiado"
+    columns = [c for c in trips.columns if c != "copiado"]
+    others = [c for c in columns if c not in SHEET_SILVER_COLUMNS and c != "row_seq"]
+    grouped = trips.groupBy(*SHEET_SILVER_COLUMNS).agg(
+        F.min(F.struct("row_seq", *others)).alias("_first"), F.count(F.lit(1)).alias("copiado")
     )
+    return grouped.select("*", "_first.*").select(*columns, "copiado")
 
 
 # The same results stated in plain SQL over the landed tables, for the tests.

@@ -13,7 +13,6 @@ from lastmile import schemas
 from lastmile.functions import strip_text
 from lastmile.functions.dates import wall_clock_micros
 from lastmile.operators.grouping import group_metrics
-from lastmile.operators.joins import join_small
 from lastmile.operators.measures import count_present, count_rows, count_unique, count_where, rounded_mean, rounded_rate
 from lastmile.plans.sql_parts import SILVER_RETURNS_CTE, SILVER_TRIPS_CTE, rate_sql, round_sql, row_seq_sql, strip_sql
 
@@ -85,7 +84,7 @@ def status_changes_between_sheets(trips: DataFrame, deliveries: DataFrame) -> Da
     (cut-off, row_seq, status) triples, so no sub-order's rows are gathered.
     """
     cut = workbook_cutoffs(deliveries).withColumnRenamed(schemas.FILE_COLUMN, "_archivo")
-    versioned = join_small(trips.where(F.col("suborden").isNotNull()), cut, on="_archivo", how="inner")
+    versioned = trips.where(F.col("suborden").isNotNull()).join(cut, on="_archivo", how="inner")
     triple = F.struct(F.col("_corte").alias("c"), F.col("row_seq").alias("s"), F.col("estado").alias("e"))
     per_key = versioned.groupBy("suborden").agg(
         F.count_distinct("_archivo").alias("workbooks"),
@@ -148,7 +147,7 @@ def redelivered_workbooks(deliveries: DataFrame, trips_sheet: DataFrame, returns
     )
     keys = repeated.select(f, "hoja")
     counted = (
-        join_small(rows, keys, on=[f, "hoja"], how="left_semi")
+        rows.join(keys, on=[f, "hoja"], how="left_semi")
         .groupBy(f, "hoja")
         .agg(F.count(F.lit(1)).alias("filas"), F.count_distinct(schemas.ROW_COLUMN).alias("filas_distintas"))
     )

@@ -68,16 +68,14 @@ def publish_gold_tables(
     """Write the six Gold tables, export them as CSV and return their row
     counts (tabla, filas)."""
     stored = write_gold(store, trips, returns, run_ts)
-    counts = {r["tabla"]: r["filas"] for r in _counts(store, list(stored)).collect()}
-    export_csv(store.spark, stored, export_dir, counts)
+    export_csv(store.spark, stored, export_dir)
     return _counts(store, list(stored))
 
 
 def export_gold_csv(store: TableStore, export_dir: str) -> DataFrame:
     """Export the stored Gold tables; (tabla, filas) counts lines read back."""
     stored = {name: store.read(name) for name in schemas.GOLD_TABLES}
-    counts = {r["tabla"]: r["filas"] for r in _counts(store, list(stored)).collect()}
-    return export_csv(store.spark, stored, export_dir, counts)
+    return export_csv(store.spark, stored, export_dir)
 
 
 def refresh_all_layers(

@@ -16,12 +16,6 @@ from pyspark.sql import SparkSession
 RUN_TS_CONF = "spark.lastmile.runTs"
 DEFAULT_RUN_TS = "1970-01-01T00:00:00"
 
-# Largest row count of a dimension-like side that may be broadcast.  Above
-# it the join falls back to a shuffle join, which adaptive execution can
-# still split when a key is skewed.
-BROADCAST_ROWS_CONF = "spark.lastmile.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 # Root of the table store and of stream progress, on shared storage.
 STORE_CONF = "spark.lastmile.storeDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -33,10 +27,6 @@ def run_ts(spark: SparkSession, value: str | None = None) -> str:
     return spark.conf.get(RUN_TS_CONF, DEFAULT_RUN_TS) or DEFAULT_RUN_TS
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream progress.
 

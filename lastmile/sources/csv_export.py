@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
-# Tables up to this many rows are written as a single file.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-_PLAIN_DECIMAL = "decimal(38,12)"
 
 
 def _plain_number(c: Column) -> Column:
-    text = c.try_cast(_PLAIN_DECIMAL).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
-    return F.coalesce(trimmed, c.cast("string"))
+    """The shortest decimal naming the number, without an exponent."""
+    text = c.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), "^-", "")
+    whole, power = F.substring_index(mantissa, ".", 1), F.substring_index(text, "E", -1).try_cast("int")
+    fraction = F.regexp_replace(F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(""), "0+$", "")
+    digits = F.concat(whole, fraction)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -34,7 +40,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
         c = F.col(f"`{field.name}`")
         t = field.dataType
         if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            # Not date_format: it would shift a local time that the session's
+            # time zone skips.
+            c = F.substring(c.cast("string"), 1, 19)
         elif isinstance(t, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(t, T.BooleanType):
@@ -46,12 +54,11 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool) -> None:
-    out = csv_ready(df)
-    if single_file:
-        out = out.coalesce(1)
+def write_csv(df: DataFrame, folder: str) -> None:
+    """One file per partition, each with the header, so each loads by itself."""
     (
-        out.write.mode("overwrite")
+        csv_ready(df)
+        .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
@@ -68,21 +75,13 @@ def count_written(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_csv(
-    spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, row_counts: Mapping[str, int] | None = None
-) -> DataFrame:
+def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
     """Write each table to ``<export_dir>/<name>`` and return (tabla, filas)
-    with the data lines read back from each folder.
-
-    A table known to hold at most ``SINGLE_FILE_MAX_ROWS`` rows is written as
-    one file with one header line; larger tables keep their partitions, one
-    header per part file.
-    """
+    with the data records read back from each folder."""
     parts = []
     for name, df in tables.items():
         folder = f"{export_dir.rstrip('/')}/{name}"
-        n = (row_counts or {}).get(name)
-        write_csv(df, folder, single_file=n is not None and n <= SINGLE_FILE_MAX_ROWS)
+        write_csv(df, folder)
         parts.append(count_written(spark, folder).select(F.lit(name).alias("tabla"), F.col("filas").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:

@@ -35,11 +35,19 @@ class TableStore:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        """A stored table, also one that another session has written."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            self.spark.catalog.createTable(self.qualified(name), path=self.path(name), source="parquet")
         return self.spark.table(self.qualified(name))
 
     def names(self) -> list[str]:
-        """Names of the tables stored so far, sorted."""
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database))
+        """Names of the tables stored so far by any session, sorted: the folders
+        whose write was completed."""
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = [f.getPath() for f in files.listStatus(root) if f.isDirectory()] if files.exists(root) else []
+        return sorted(f.getName() for f in folders if files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
 def layer_of(name: str) -> str:

@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 
 
 def sheet_stream(
-    spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files of one sheet arriving in ``folder`` or its sub-folders
-    (file names matching ``pattern``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+    """Parquet files of one sheet arriving at ``path``: a folder, or a glob
+    pattern for files and folders."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_aggregate(

@@ -1,12 +1,11 @@
 """Physical plans: no Python in the hot path, cleaning inside whole-stage
-code generation, dimension joins broadcast only after a size check."""
+code generation, only the needed columns read."""
 
 from __future__ import annotations
 
 import pytest
 
 from lastmile import jobs
-from lastmile.operators.joins import join_small
 
 
 def plan_of(df) -> str:
@@ -39,14 +38,3 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "Direccion" not in read_schema and "Comentarionoentrega" not in read_schema
-
-
-def test_small_side_is_broadcast_only_under_the_limit(spark, small_dir):
-    fact = jobs.fact_trips(spark, small_dir)
-    dim = jobs.dim_date(spark, small_dir).withColumnRenamed("fecha", "fecha_key")
-    under = join_small(fact, dim, "fecha_key", max_rows=1_000_000)
-    over = join_small(fact, dim, "fecha_key", max_rows=1)
-    assert "BroadcastHashJoin" in plan_of(under)
-    hinted = lambda df: "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-    assert hinted(under) and not hinted(over)
-    assert under.count() == over.count() == fact.count()

@@ -64,7 +64,7 @@ def test_csv_export_format(spark, small_dir, scratch):
     run_refresh(spark, small_dir, store)
     export = os.path.join(store.root, "exports")
     kpi_file = glob.glob(os.path.join(export, schemas.GOLD_KPI_DELIVERIES, "*.csv"))
-    assert len(kpi_file) == 1
+    assert kpi_file
     with open(kpi_file[0], encoding="utf-8") as fh:
         text = fh.read()
     header, line = text.splitlines()[:2]
@@ -73,7 +73,9 @@ def test_csv_export_format(spark, small_dir, scratch):
     fact_files = glob.glob(os.path.join(export, schemas.GOLD_FACT_TRIPS, "*.csv"))
     with open(fact_files[0], encoding="utf-8") as fh:
         fact_lines = fh.read().splitlines()
-    assert sum(1 for ln in fact_lines if "total_viajes" in ln or "suborden,documento" in ln) == 1
+    for file in fact_files:
+        with open(file, encoding="utf-8") as fh:
+            assert fh.readline() == "\ufeff" + fact_lines[0].lstrip("\ufeff") + "\n"
     cells = " ".join(fact_lines[1:200])
     assert ("True" in cells or "False" in cells) and " true" not in cells
     counts = rows_of(refresh.export_gold_csv(store, os.path.join(scratch, "again")))

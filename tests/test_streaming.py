@@ -31,7 +31,7 @@ def test_restart_counts_each_file_once(spark, small_dir, scratch):
     output, progress = os.path.join(scratch, "result"), os.path.join(scratch, "progress")
 
     def run_once():
-        raw = runner.sheet_stream(spark, landing, "*.parquet", schema)
+        raw = runner.sheet_stream(spark, os.path.join(landing, "*"), schema)
         state = dashboards.vehicle_band_state(dashboards.clean_trips(raw, RUN))
         runner.run_aggregate(state, dashboards.finish_vehicle_bands, output, progress)
         return rows_of(spark.read.parquet(output))
@@ -52,7 +52,7 @@ def test_daily_otd_stream_equals_batch(spark, small_dir, scratch):
     trips = sheets.read_trips_sheet(spark, small_dir)
     landing = os.path.join(scratch, "landing")
     trips.repartition(3).write.parquet(landing)
-    raw = runner.sheet_stream(spark, landing, "*.parquet", trips.schema, max_files_per_trigger=1)
+    raw = runner.sheet_stream(spark, landing, trips.schema, max_files_per_trigger=1)
     state = dashboards.daily_otd_state(dashboards.clean_trips(raw, RUN))
     output = os.path.join(scratch, "result")
     runner.run_aggregate(state, dashboards.finish_daily_otd, output, os.path.join(scratch, "progress"))
