@@ -53,7 +53,10 @@ def word_table(model: str) -> ChunkTable:
     sp = processor(model)
     if not words_stand_alone(model):
         return ChunkTable(lambda text: [text] if text else [], lambda texts: sp.encode(texts, num_threads=1), longest=0)
-    return ChunkTable(marked_words, lambda words: sp.encode(words, num_threads=1))
+    # A marker alone at the end of a text is an empty word, for which the
+    # library returns nothing.
+    alone = sp.encode("a ")[len(sp.encode("a")) :]
+    return ChunkTable(marked_words, lambda words: [ids or alone for ids in sp.encode(words, num_threads=1)])
 
 
 def encode(text: Column, model: str, ends: bool = True) -> Column:

@@ -129,7 +129,14 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str
     weighted = (
         asked.join(document_frequencies(docs.select("text")), "term")
         .groupBy("query_id")
-        .agg(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))).alias("terms"))
+        .agg(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))).alias("asked"))
+        # One text and one list of numbers take far less room than a list of
+        # pairs, and every shard gets a copy.
+        .select(
+            "query_id",
+            F.array_join(F.transform("asked", lambda a: a["term"].cast("string")), " ").alias("terms"),
+            F.col("asked.weight").alias("weights"),
+        )
         .withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
@@ -142,8 +149,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str
         found = [[], [], []]
         for at in range(queries.num_rows):
             row = queries.slice(at, 1)
-            wanted = row["terms"].combine_chunks().flatten()
-            ids, scores = index.best(wanted.field("term").to_pylist(), wanted.field("weight").to_pylist(), k)
+            ids, scores = index.best(row["terms"][0].as_py().encode().split(b" "), row["weights"][0].as_py(), k)
             for column, values in zip(found, (np.repeat(row["query_id"].to_numpy(), len(ids)), ids, scores)):
                 column.append(values)
         kinds = (np.int64, np.int64, np.float64)
