@@ -7,7 +7,6 @@ spaces, while the sheets carry tabs, no-break spaces and names such as
 
 from __future__ import annotations
 
-import sys
 import sys
 import unicodedata
 

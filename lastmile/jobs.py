@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from lastmile import schemas, settings
 from lastmile.plans import (
     approximate,
+    audit,
     bronze,
     gold,
+    history,
     incremental,
     quality,
     reconciliation,
     refresh,
     reports,
+    returned_orders,
     scorecards,
     silver,
 )
@@ -157,9 +160,16 @@ def promised_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.promised_date_bounds(silver_trips_from(spark, source_dir, order_key=False))
 
 
+def _first_trip_rows(spark: SparkSession, source_dir: str, n: int) -> DataFrame:
+    """The first rows of the trips sheet as Bronze.  They hold the first
+    workbooks of all, so ranking just their names gives the same ``row_seq``."""
+    first = sheets.read_trips_sheet(spark, source_dir).orderBy(schemas.FILE_COLUMN, schemas.ROW_COLUMN).limit(n)
+    return bronze.bronze_trips(first, settings.run_ts(spark))
+
+
 def preview_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five Bronze trip rows in sheet order."""
-    return reports.preview_trips(bronze_trips_from(spark, source_dir), 5)
+    return reports.preview_trips(_first_trip_rows(spark, source_dir, 5), 5)
 
 
 def headline_cards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +216,7 @@ def region_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Display sample of the first 20 trips."""
-    return reports.trip_detail(silver_trips_from(spark, source_dir), 20)
+    return reports.trip_detail(silver.silver_trips(_first_trip_rows(spark, source_dir, 20), settings.run_ts(spark)), 20)
 
 
 def completed_on_time_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -531,3 +541,53 @@ def carrier_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame
 def return_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns per bucket of days between trip and return."""
     return reconciliation.return_lag_distribution(silver_returns_from(spark, source_dir, order_key=False))
+
+
+# History of sub-orders, and returns matched to their trips.
+
+HISTORY_TABLE = "historial_estados"
+FACT_RETURNS_TABLE = "gold_fact_devoluciones"
+
+
+def _sent_trips(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return silver_trips_from(spark, source_dir, keep=("_archivo",)), sheets.read_deliveries(spark, source_dir)
+
+
+def trip_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the periods of equal status of every sub-order."""
+    store = job_store(spark, "trip_status_history", source_dir)
+    return store.write(HISTORY_TABLE, history.trip_status_history(*_sent_trips(spark, source_dir)))
+
+
+def first_attempt_success_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sub-orders delivered at the first attempt, later or not, per carrier."""
+    return history.first_attempt_success_by_carrier(*_sent_trips(spark, source_dir))
+
+
+def open_orders_by_centre_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open sub-orders per transport centre at the end of every day."""
+    return history.open_orders_by_centre_day(*_sent_trips(spark, source_dir))
+
+
+def fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the return facts with the attributes of their trips."""
+    store = job_store(spark, "fact_returns", source_dir)
+    facts = returned_orders.fact_returns(silver_trips_from(spark, source_dir), silver_returns_from(spark, source_dir))
+    return store.write(FACT_RETURNS_TABLE, facts)
+
+
+def return_rate_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each client's sub-orders that came back."""
+    return returned_orders.return_rate_by_client(
+        silver_trips_from(spark, source_dir), silver_returns_from(spark, source_dir, order_key=False)
+    )
+
+
+def route_stop_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes with repeated or skipped stop numbers."""
+    return quality.route_stop_sequence_check(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def audit_stored_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the layers that ``refresh_all_layers`` has stored agree."""
+    return audit.audit_stored_layers(job_store(spark, "refresh_all_layers", source_dir))

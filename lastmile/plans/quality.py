@@ -68,6 +68,29 @@ def dedupe_silver_trips(trips: DataFrame) -> DataFrame:
     return grouped.select("*", "_first.*").select(*columns, "copiado")
 
 
+# Stop numbers written with more digits are no stop numbers.
+STOP_PATTERN = r"^[0-9]{1,9}\z"
+
+
+def route_stop_sequence_check(trips: DataFrame) -> DataFrame:
+    """Routes whose stop numbers repeat or skip within one promised day.
+
+    A stop repeats when different sub-orders carry it: their smallest and
+    largest id then differ, so no ids are gathered or counted.
+    """
+    text = strip_text("posicion_ruta")
+    numbered = trips.select(
+        "id_ruta", F.to_date("fecha_pactada").alias("fecha"), F.when(text.rlike(STOP_PATTERN), text).cast("bigint").alias("stop"), "suborden"
+    ).dropna(subset=["id_ruta", "fecha", "stop"])
+    stops = numbered.groupBy("id_ruta", "fecha", "stop").agg((F.min("suborden") != F.max("suborden")).alias("repeated"))
+    routes = stops.groupBy("id_ruta", "fecha").agg(
+        F.count(F.lit(1)).alias("paradas"), F.min("stop").alias("primera"), F.max("stop").alias("ultima"),
+        F.count_if("repeated").alias("repetidas"),
+    )
+    missing = F.col("ultima") - F.col("primera") + 1 - F.col("paradas")
+    return routes.withColumn("faltantes", missing).where((F.col("repetidas") > 0) | (F.col("faltantes") > 0))
+
+
 # The same results stated in plain SQL over the landed tables, for the tests.
 
 QUARANTINE_BAD_TRIP_ROWS_SQL = f"""
@@ -98,3 +121,19 @@ SELECT min(row_seq) AS row_seq, suborden, estado, patente, commerce, fecha_pacta
 FROM silver
 GROUP BY {', '.join(SHEET_SILVER_COLUMNS)}, dias_retraso
 """
+
+ROUTE_STOP_SEQUENCE_CHECK_SQL = f"""
+WITH {SILVER_TRIPS_CTE},
+s AS (
+  SELECT id_ruta, fecha_pactada::DATE AS fecha, suborden,
+    CASE WHEN regexp_full_match({strip_sql('posicion_ruta')}, '[0-9]{{1,9}}') THEN CAST({strip_sql('posicion_ruta')} AS BIGINT) END AS stop
+  FROM silver
+),
+g AS (
+  SELECT id_ruta, fecha, stop, count(DISTINCT suborden) AS n FROM s
+  WHERE id_ruta IS NOT NULL AND fecha IS NOT NULL AND stop IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT id_ruta, fecha, count(*) AS paradas, min(stop) AS primera, max(stop) AS ultima,
+  count(*) FILTER (WHERE n > 1) AS repetidas, max(stop) - min(stop) + 1 - count(*) AS faltantes
+FROM g GROUP BY 1, 2 HAVING repetidas > 0 OR faltantes > 0
+"""

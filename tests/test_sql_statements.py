@@ -25,6 +25,8 @@ MODULES = [
     "lastmile.plans.refresh",
     "lastmile.plans.incremental",
     "lastmile.plans.approximate",
+    "lastmile.plans.history",
+    "lastmile.plans.returned_orders",
     "lastmile.streaming.dashboards",
 ]
 
