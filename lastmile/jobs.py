@@ -373,6 +373,24 @@ def ingest_bronze_returns(spark: SparkSession, source_dir: str, run_ts: str | No
     return refresh.ingest_bronze_returns(store, sheets.read_returns_sheet(spark, source_dir), settings.run_ts(spark, run_ts))
 
 
+def land_workbook_trips(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Land the trips sheet of the received workbook files as Bronze."""
+    headers = {h: h for h in schemas.TRIP_HEADERS}
+    return refresh.land_workbooks(
+        job_store(spark, "land_workbook_trips", source_dir), sheets.read_landed(spark, source_dir, schemas.RECEIVED_TABLE),
+        schemas.TRIPS_SHEET, headers, schemas.BRONZE_TRIPS, schemas.TRIPS_SOURCE, settings.run_ts(spark, run_ts),
+    )
+
+
+def land_workbook_returns(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Land the returns sheet of the received workbook files as Bronze."""
+    headers = {h: schemas.RETURN_HEADERS[n] for h, n in schemas.RETURN_WORKBOOK_HEADERS.items()}
+    return refresh.land_workbooks(
+        job_store(spark, "land_workbook_returns", source_dir), sheets.read_landed(spark, source_dir, schemas.RECEIVED_TABLE),
+        schemas.RETURNS_SHEET, headers, schemas.BRONZE_RETURNS, schemas.RETURNS_SOURCE, settings.run_ts(spark, run_ts),
+    )
+
+
 def refine_silver_trips(spark: SparkSession, source_dir: str, run_ts: str | None = None) -> DataFrame:
     """Clean and type trips into the stored Silver trips table."""
     ts = settings.run_ts(spark, run_ts)

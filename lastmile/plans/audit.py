@@ -15,18 +15,19 @@ def audit_stored_layers(store: TableStore) -> DataFrame:
     Reads only the stored tables, whichever session wrote them, and changes none.
     """
 
+    one = F.lit(1).alias("n")
+
     def rows(table: str) -> DataFrame:
-        return store.read(table).agg(F.count(F.lit(1)).alias("n"))
+        return store.read(table).select(one)
 
     def values(table: str, column: str) -> DataFrame:
-        return store.read(table).select(column).dropna().distinct().agg(F.count(F.lit(1)).alias("n"))
+        return store.read(table).select(column).dropna().distinct().select(one)
 
     def on_time(table: str, column: str) -> DataFrame:
-        return store.read(table).agg(F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("n"))
+        return store.read(table).select(F.col(column).alias("n"))
 
-    keys = store.read(schemas.GOLD_FACT_TRIPS).select("fecha_key").dropna().distinct()
     days = store.read(schemas.GOLD_DIM_DATE).select(F.col("fecha").alias("fecha_key"))
-    dated = keys.join(days, "fecha_key", "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    dated = store.read(schemas.GOLD_FACT_TRIPS).select("fecha_key").distinct().join(days, "fecha_key", "left_semi").select(one)
     checks = {
         "viajes": (rows(schemas.BRONZE_TRIPS), rows(schemas.SILVER_TRIPS)),
         "devoluciones": (rows(schemas.BRONZE_RETURNS), rows(schemas.SILVER_RETURNS)),
@@ -39,11 +40,11 @@ def audit_stored_layers(store: TableStore) -> DataFrame:
             on_time(schemas.GOLD_FACT_TRIPS, "entrega_on_time"), on_time(schemas.GOLD_KPI_DELIVERIES, "viajes_on_time"),
         ),
     }
-    figures = None
-    for name, sides in checks.items():
-        for side, figure in zip(("esperado", "hallado"), sides):
-            one = figure.select(F.lit(name).alias("comprobacion"), F.lit(side).alias("side"), "n")
-            figures = one if figures is None else figures.unionByName(one)
-    pick = lambda side: F.max(F.when(F.col("side") == side, F.col("n"))).alias(side)
-    compared = figures.groupBy("comprobacion").agg(pick("esperado"), pick("hallado"))
-    return compared.withColumn("cumple", F.col("esperado") == F.col("hallado")).orderBy("comprobacion")
+    # Starts every check at zero, so that empty tables have their row too.
+    figures = store.spark.createDataFrame([(name, 0, 0) for name in checks], "comprobacion string, esperado bigint, hallado bigint")
+    nothing = F.lit(0)
+    for name, (expected, found) in checks.items():
+        label = F.lit(name)
+        figures = figures.union(expected.select(label, "n", nothing)).union(found.select(label, nothing, "n"))
+    totals = figures.groupBy("comprobacion").agg(F.sum("esperado").alias("esperado"), F.sum("hallado").alias("hallado"))
+    return totals.withColumn("cumple", F.col("esperado") == F.col("hallado")).orderBy("comprobacion")

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import schemas
+from lastmile.operators.columns import add_lineage, column
 from lastmile.plans import bronze, gold, silver
 from lastmile.sources.csv_export import export_csv
 from lastmile.sources.store import TableStore, table_inventory
+from lastmile.sources.workbooks import decode_received
 from lastmile.plans.sql_parts import RUN_TS_SQL, SILVER_RETURNS_CTE, SILVER_TRIPS_CTE, row_seq_sql
 
 
@@ -29,6 +31,23 @@ def ingest_bronze_returns(store: TableStore, raw: DataFrame, run_ts: str) -> Dat
     return store.write(schemas.BRONZE_RETURNS, bronze.bronze_returns(raw, run_ts))
 
 
+def land_workbooks(
+    store: TableStore, books: DataFrame, sheet: str, headers: dict[str, str], table: str, source: str, run_ts: str
+) -> DataFrame:
+    """Write one sheet of the received workbooks as Bronze ``table``.
+
+    ``headers`` maps the sheet's headers to Bronze names.  Workbooks that cannot
+    be read are listed in ``<table>_ilegibles`` with the reason.  The decoded
+    rows are stored first, so that each workbook is decoded once.
+    """
+    decoded = store.write(f"{table}_decodificado", decode_received(books, sheet, list(headers)))
+    store.write(f"{table}_ilegibles", decoded.where(F.col("problema").isNotNull()).select("libro_id", "archivo", "problema"))
+    rows = decoded.where(F.col("problema").isNull())
+    landed = add_lineage(rows, source, run_ts, F.col("archivo"))
+    names = [column(h).alias(n) for h, n in headers.items()]
+    return store.write(table, landed.select("libro_id", "fila", *names, *schemas.LINEAGE_COLUMNS))
+
+
 def refine_silver_trips(store: TableStore, bronze_trips: DataFrame, run_ts: str) -> DataFrame:
     """Write ``silver_viajes`` after checking every volume parses."""
     silver.check_volumes(bronze_trips)

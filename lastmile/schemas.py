@@ -105,3 +105,5 @@ GOLD_TABLES = [
 TRIPS_TABLE = "viajes_diarios"
 RETURNS_TABLE = "devoluciones"
 DELIVERIES_TABLE = "planillas"
+# Workbook files received but not landed yet.
+RECEIVED_TABLE = "libros_recibidos"

@@ -7,8 +7,9 @@ split, but its size is bounded by the format (at most 1,048,576 rows per
 sheet), and the number of files per task by ``spark.sql.files.maxPartitionBytes``.
 
 Every cell comes back as text, the way the sheets are landed: shared and
-inline strings as written, booleans as ``True``/``False``, numbers as their
-stored text, and numbers in a date format as ``YYYY-MM-DD HH:MM:SS``.  The
+inline strings as written, booleans as ``True``/``False``, numbers as the
+shortest decimal of the same value, and numbers in a date format as
+``YYYY-MM-DD HH:MM:SS``.  Errors and markers of a missing value are null.  The
 first row holds the headers; a repeated header gets a ``_1``, ``_2`` suffix
 by position and columns with a blank header are dropped.
 """
@@ -22,6 +23,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -41,6 +43,13 @@ _M = "{" + _NS["m"] + "}"
 _BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(45, 48))
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _CELL_COLUMN = re.compile(r"^([A-Z]+)")
+# Texts that stand for a missing value.
+MISSING_MARKERS = frozenset(
+    ["", "#N/A", "#N/A N/A", "#NA", "N/A", "NA", "n/a", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None"]
+    + ["1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
+)
+# Decoded rows handed to Spark at a time.
+SLICE_ROWS = 10_000
 
 
 def _column_index(ref: str) -> int:
@@ -89,6 +98,12 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return {i for i, xf in enumerate(xfs) if is_date(int(xf.get("numFmtId", "0")))}
 
 
+def _number_text(stored: str) -> str:
+    """The shortest decimal of the same double, whole numbers without a point."""
+    text = format(Decimal(repr(float(stored))), "f")
+    return text.removesuffix(".0")
+
+
 def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
@@ -102,10 +117,12 @@ def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
         return "True" if v.text.strip() == "1" else "False"
     if kind == "e":
         return None
-    if kind == "n" and int(c.get("s", "0")) in date_styles:
+    if kind != "n":
+        return v.text
+    if int(c.get("s", "0")) in date_styles:
         moment = _EXCEL_EPOCH + dt.timedelta(days=float(v.text))
         return (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-    return v.text
+    return _number_text(v.text)
 
 
 def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str | None]]]:
@@ -135,10 +152,20 @@ def decode_workbook(content: bytes, sheet: str) -> tuple[list[str], list[tuple[i
     header_cells = rows[0][1]
     width = max([max(cells) + 1 for _, cells in rows if cells] or [0])
     headers = dedupe_headers([header_cells.get(i) for i in range(width)])
-    data = [(n, [cells.get(i) for i in range(width)]) for n, cells in rows[1:]]
+    present = lambda text: None if text in MISSING_MARKERS else text
+    data = [(n, [present(cells.get(i)) for i in range(width)]) for n, cells in rows[1:]]
     return headers, data
 
 
+def named_rows(content: bytes, sheet: str, columns: list[str]) -> list[list]:
+    """Row number and the named columns of every data row; null where a sheet
+    lacks a column."""
+    headers, data = decode_workbook(content, sheet)
+    where = {h: i for i, h in enumerate(headers) if h}
+    places = [where.get(c) for c in columns]
+    return [[n, *[None if i is None else values[i] for i in places]] for n, values in data]
+
+
 def _file_name(path: str) -> str:
     return posixpath.basename(path)
 
@@ -168,13 +195,10 @@ def _row_frames(sheet: str, columns: list[str], file_col: str, row_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                headers, data = decode_workbook(bytes(content), sheet)
-                where = {h: i for i, h in enumerate(headers) if h}
-                records = [
-                    [_file_name(path), n, *[values[where[c]] if c in where else None for c in columns]]
-                    for n, values in data
-                ]
-                yield pd.DataFrame(records, columns=[file_col, row_col, *columns])
+                rows = named_rows(bytes(content), sheet, columns)
+                for start in range(0, len(rows), SLICE_ROWS):
+                    records = [[_file_name(path), *row] for row in rows[start : start + SLICE_ROWS]]
+                    yield pd.DataFrame(records, columns=[file_col, row_col, *columns])
 
     return run
 
@@ -204,6 +228,39 @@ def read_workbooks(
     return files.select("path", "content").mapInPandas(_row_frames(sheet, columns, file_col, row_col), schema)
 
 
+def _received_frames(sheet: str, columns: list[str], names: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for book, file, content in zip(pdf["libro_id"], pdf["archivo"], pdf["contenido"]):
+                try:
+                    damaged = zipfile.ZipFile(io.BytesIO(content or b"")).testzip()
+                    if damaged:
+                        raise zipfile.BadZipFile(f"damaged part {damaged}")
+                    rows, problem = named_rows(content, sheet, columns), None
+                except Exception as error:  # A broken file can fail in any step of the decoding.
+                    rows, problem = [[None] * (len(columns) + 1)], f"{type(error).__name__}: {error}"
+                for start in range(0, len(rows), SLICE_ROWS):
+                    records = [[book, file, problem, *row] for row in rows[start : start + SLICE_ROWS]]
+                    frame = pd.DataFrame(records, columns=names, dtype=object)
+                    yield frame.astype({"fila": "Int64"})
+
+    return run
+
+
+def decode_received(books: DataFrame, sheet: str, columns: list[str]) -> DataFrame:
+    """Sheet rows of the workbooks held in ``contenido``, as text.
+
+    Output: ``libro_id``, ``archivo``, ``problema``, ``fila`` and the columns.
+    A workbook that cannot be read gives a single row that says why in
+    ``problema`` and has no ``fila``; one without the sheet gives no row.
+    """
+    _ship_by_value()
+    names = ["libro_id", "archivo", "problema", "fila", *columns]
+    numbers = {"libro_id", "fila"}
+    schema = StructType([StructField(n, LongType() if n in numbers else StringType()) for n in names])
+    return books.select("libro_id", "archivo", "contenido").mapInPandas(_received_frames(sheet, columns, names), schema)
+
+
 def _ship_by_value() -> None:
     """Send this module's code with the tasks, so executors need not have
     the library installed to decode."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastmile import schemas
 from lastmile.plans import refresh
+from lastmile.plans.audit import audit_stored_layers
 from lastmile.sources import sheets
 from lastmile.sources.store import TableStore, table_inventory
 from tests.helpers import rows_of, same_rows
@@ -85,3 +86,14 @@ def test_csv_export_format(spark, small_dir, scratch):
         os.path.join(export, schemas.GOLD_KPI_CLIENT)
     )
     assert back.count() == store.read(schemas.GOLD_KPI_CLIENT).count()
+
+
+def test_audit_finds_layers_that_disagree(spark, small_dir, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    run_refresh(spark, small_dir, store)
+    assert {r["comprobacion"]: r["cumple"] for r in audit_stored_layers(store).collect()} == dict.fromkeys(
+        ["viajes", "devoluciones", "hechos", "calendario", "clientes", "patentes", "motivos", "a_tiempo"], True
+    )
+    store.write(schemas.GOLD_KPI_RETURNS, store.read(schemas.GOLD_KPI_DELIVERIES).where("false"))
+    failed = {r["comprobacion"]: r["hallado"] for r in audit_stored_layers(store).collect() if not r["cumple"]}
+    assert failed == {"motivos": 0}

@@ -8,7 +8,9 @@ import io
 import os
 import zipfile
 
-from lastmile.sources.workbooks import decode_workbook, read_workbooks
+from lastmile.plans.refresh import land_workbooks
+from lastmile.sources.store import TableStore
+from lastmile.sources.workbooks import _number_text, decode_workbook, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -64,3 +66,30 @@ def test_read_workbooks_on_spark(spark, scratch):
     rows = sorted(tuple(r) for r in df.collect())
     assert len(rows) == 4
     assert rows[0] == ("devoluciones_CT01_20260302_1.xlsx", 2, "SO1-1", " recibido ", "cerrado", "2026-03-02 12:00:00", "True")
+
+
+def test_received_workbooks_land_and_damaged_ones_are_listed(spark, scratch):
+    # The files are made up for the test; three of them are broken on purpose.
+    good = workbook()
+    books = spark.createDataFrame(
+        [(1, "a.xlsx", good), (2, "b.xlsx", good[: len(good) // 2]), (3, "c.xlsx", None), (4, "d.xlsx", b""), (5, "e.xlsx", good)],
+        "libro_id bigint, archivo string, contenido binary",
+    )
+    headers = {"Nº de Etiqueta": "nro_etiqueta", "Estado": "estado_recepcion", "Estado_1": "estado_devolucion", "Seller": "seller"}
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    landed = land_workbooks(store, books, "DEVOLUCIONES", headers, "bronze_devoluciones", "DEVOLUCIONES", "2026-03-02T20:00:00")
+    assert landed.columns[:6] == ["libro_id", "fila", *headers.values()]
+    rows = sorted(tuple(r)[:6] for r in landed.collect())
+    assert rows == [
+        (book, *row)
+        for book in (1, 5)
+        for row in [(2, "SO1-1", " recibido ", "cerrado", None), (4, "SO2-1", None, None, None)]
+    ]
+    broken = store.read("bronze_devoluciones_ilegibles").collect()
+    assert sorted(r["libro_id"] for r in broken) == [2, 3, 4] and all(r["problema"] for r in broken)
+    assert land_workbooks(store, books, "OTRA", headers, "bronze_otra", "OTRA", "x").count() == 0
+
+
+def test_number_text():
+    stored = {"0.089800000000000005": "0.0898", "12.0": "12", "1E-5": "0.00001", "-3": "-3", "1E21": "1000000000000000000000"}
+    assert {s: _number_text(s) for s in stored} == stored
