@@ -33,6 +33,10 @@ from lastmile.llm.chunk_table import ChunkTable, groups, id_lists
 # across these borders.
 CHUNK = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \t-\r.,;:!?|$%&#*"()])|[^ \t-\r]+""")
 
+# Words held in each half of a task's table: more of them take memory but spare
+# the tokenizer's work.
+KNOWN_WORDS = 350_000
+
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 FILE_OPTIONS = {
@@ -58,7 +62,7 @@ def word_table(tokenizer: str) -> ChunkTable:
         quick, rest = iter(quick), iter(rest)
         return [next(quick if plain else rest).ids for plain in latin]
 
-    return ChunkTable(CHUNK.findall, segment)
+    return ChunkTable(CHUNK.findall, segment, KNOWN_WORDS)
 
 
 def write_token_files(
