@@ -13,10 +13,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts looked up together; their new chunks are segmented in one call.
 TEXTS_AT_ONCE = 64
 
+# Bytes of text whose distinct words are found together, and how many of these
+# words are Python objects at a time.
+BYTES_AT_ONCE = 8 << 20
+WORDS_AT_ONCE = 50_000
+
 
 class ChunkTable:
     """Ids by distinct chunk, in bounded memory.
@@ -64,6 +70,32 @@ def groups(column: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in column.slice(start, TEXTS_AT_ONCE).to_pylist()]
 
 
+def byte_groups(column: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive parts of an Arrow column of texts, about equal in bytes;
+    null reads as empty."""
+    texts = pc.fill_null(column, "")
+    group = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
+def ids_by_word(texts: pa.Array, table: ChunkTable, end_id: int) -> pa.ListArray:
+    """The ids of each text, then ``end_id``, for a tokenizer that drops white
+    space: every distinct word is looked up once and its ids are taken to all
+    its places."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    borders = words.offsets.to_numpy()
+    del words
+    parts = (coded.dictionary.slice(at, WORDS_AT_ONCE) for at in range(0, len(coded.dictionary), WORDS_AT_ONCE))
+    found = pa.concat_arrays([id_lists(table.ids(p.to_numpy(zero_copy_only=False).tolist())) for p in parts])
+    taken = found.take(coded.indices)
+    ends = taken.offsets.to_numpy()[borders - borders[0]]
+    ids = np.insert(taken.values.to_numpy(), ends[1:], end_id)
+    return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32), ids)
+
+
 def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Packed ids as an Arrow column of integer lists."""
     ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

@@ -19,13 +19,14 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
-from lastmile.llm.chunk_table import ChunkTable, groups, id_lists
+from lastmile.llm.chunk_table import ChunkTable, byte_groups, ids_by_word
 
 # A run of letters between white space and white space or plain punctuation,
 # or else everything up to the next white space.  The tokenizer drops white
@@ -69,24 +70,20 @@ def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
     """Encodes every document and writes the files to a new folder."""
-    end = end_id.to_bytes(4, "little")
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
             at = 0
-            for texts in groups(batch.column(2)):
-                ids = id_lists([found + end for found in word_table(tokenizer).ids(texts)])
-                lengths = ids.value_lengths().cast(pa.int64())
-                starts = [start]
-                for length in lengths.to_pylist():
-                    starts.append(starts[-1] + length)
-                start = starts.pop()
+            for texts in byte_groups(batch.column(2)):
+                ids = ids_by_word(texts, word_table(tokenizer), end_id)
+                lengths = ids.value_lengths().to_numpy().astype(np.int64)
+                ends = start + np.cumsum(lengths)
                 part, id_ = (batch.column(i).slice(at, len(texts)) for i in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part, id_, pa.array(starts, pa.int64()), lengths, ids],
+                    [part, id_, pa.array(ends - lengths), pa.array(lengths), ids],
                     ["part", "doc_id", "start_in_part", "n_tokens", "ids"],
                 )
+                start = int(ends[-1])
                 at += len(texts)
 
     (
