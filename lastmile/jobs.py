@@ -514,7 +514,7 @@ def _job_root(spark: SparkSession, job: str, source_dir: str) -> str:
 
 
 def incremental_ingest_workbooks(
-    spark: SparkSession, source_dir: str, batch_size: int = 1000, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, batch_size: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Apply workbook deliveries to Bronze in arrival order; the current
     trips Bronze (latest delivery of each workbook)."""
@@ -532,7 +532,7 @@ def incremental_ingest_workbooks(
 
 
 def upsert_latest_trip_state(
-    spark: SparkSession, source_dir: str, batch_size: int = 1000, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, batch_size: int | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Merge delivered trip rows into the current state per sub-order and
     store it, with rows lacking a key or a delivery quarantined."""

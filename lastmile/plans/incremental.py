@@ -1,7 +1,8 @@
 """Incremental loads driven by the workbook delivery log.
 
 Deliveries are applied in arrival order (``recibido_en``, then
-``carga_id``), a batch at a time.  Each batch writes one partition
+``carga_id``): all pending ones in one pass over the sheets, or a batch at a
+time where a caller wants shorter steps.  Each batch writes one partition
 (``lote=k``) of its output and one partition of the applied-deliveries log,
 both with dynamic partition overwrite: re-running an interrupted batch
 rewrites the same partitions, so a restart neither loses nor repeats a
@@ -74,9 +75,13 @@ class DeliveryBatches:
         top = applied.agg(F.max("lote")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def step(self, deliveries: DataFrame, batch_size: int, apply: Callable[[DataFrame, int], None]) -> int:
-        """Apply the next ``batch_size`` pending deliveries; return how many."""
-        batch = self.pending(deliveries).orderBy(*ARRIVAL).limit(batch_size).checkpoint(eager=True)
+    def step(self, deliveries: DataFrame, batch_size: int | None, apply: Callable[[DataFrame, int], None]) -> int:
+        """Apply the next ``batch_size`` pending deliveries (None: all of
+        them); return how many."""
+        pending = self.pending(deliveries)
+        if batch_size is not None:
+            pending = pending.orderBy(*ARRIVAL).limit(batch_size)
+        batch = pending.checkpoint(eager=True)
         n = batch.count()
         if n == 0:
             return 0
@@ -88,7 +93,7 @@ class DeliveryBatches:
     def run(
         self,
         deliveries: DataFrame,
-        batch_size: int,
+        batch_size: int | None,
         apply: Callable[[DataFrame, int], None],
         max_batches: int | None = None,
     ) -> int:
@@ -118,24 +123,16 @@ class WorkbookLoader:
         self,
         deliveries: DataFrame,
         sheets: dict[str, DataFrame],
-        batch_size: int = 500,
+        batch_size: int | None = None,
         max_batches: int | None = None,
     ) -> int:
         """Apply pending deliveries; ``sheets`` maps sheet name to its rows."""
 
         def apply(batch: DataFrame, number: int) -> None:
-            last = latest_delivery_per_workbook(batch.select("carga_id", "archivo", "recibido_en"))
-            hojas = batch.select("archivo", "hoja").distinct()
             for sheet, rows in sheets.items():
-                wanted = last.join(hojas.where(F.col("hoja") == sheet), "archivo").select("archivo", "carga_id")
-                # At most batch_size names: pushed into the scan as an IN
-                # filter, so only the batch's workbooks are read.
-                names = [r["archivo"] for r in wanted.select("archivo").collect()]
-                if not names:
-                    continue
+                wanted = latest_delivery_per_workbook(batch.where(F.col("hoja") == sheet))
                 loaded = (
-                    rows.where(F.col(schemas.FILE_COLUMN).isin(names))
-                    .join(F.broadcast(wanted), schemas.FILE_COLUMN, "inner")
+                    rows.join(wanted, schemas.FILE_COLUMN)
                     .dropDuplicates([schemas.FILE_COLUMN, schemas.ROW_COLUMN])
                     .withColumn("lote", F.lit(number))
                 )
@@ -216,13 +213,12 @@ class TripStateMerger:
         self.spark = spark
         self.path = f"{self.batches.root}/versiones_viajes"
 
-    def run(self, deliveries: DataFrame, trips: DataFrame, batch_size: int = 500, max_batches: int | None = None) -> int:
+    def run(self, deliveries: DataFrame, trips: DataFrame, batch_size: int | None = None, max_batches: int | None = None) -> int:
         trip_rows, _ = versioned_trips(trips, deliveries)
 
         def apply(batch: DataFrame, number: int) -> None:
-            # At most batch_size names, pushed down as an IN filter.
-            names = [r["archivo"] for r in batch.select("archivo").distinct().collect()]
-            rows = trip_rows.where(F.col("_archivo").isin(names))
+            names = batch.select(F.col("archivo").alias("_archivo"))
+            rows = trip_rows.join(names, "_archivo", "left_semi")
             _write_partition(workbook_versions(rows).withColumn("lote", F.lit(number)), self.path)
 
         return self.batches.run(deliveries, batch_size, apply, max_batches)

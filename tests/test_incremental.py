@@ -26,7 +26,8 @@ def test_resume_after_stop_matches_one_run(spark, small_dir, scratch):
     deliveries = sheets.read_deliveries(spark, small_dir)
     cols = list(schemas.TRIP_HEADERS)
     whole = incremental.WorkbookLoader(spark, os.path.join(scratch, "whole"))
-    whole.run(deliveries, sheet_map(spark, small_dir), batch_size=100)
+    # The whole backlog takes one pass.
+    assert whole.run(deliveries, sheet_map(spark, small_dir)) == 1
     stopped = incremental.WorkbookLoader(spark, os.path.join(scratch, "stopped"))
     assert stopped.run(deliveries, sheet_map(spark, small_dir), batch_size=100, max_batches=1) == 1
     stopped.run(deliveries, sheet_map(spark, small_dir), batch_size=100)
@@ -72,4 +73,6 @@ def test_trip_state_is_order_free(spark, small_dir, scratch):
     assert same_rows(a, b)
     ok, quarantined = incremental.versioned_trips(trips, deliveries)
     assert len(a) == ok.select("suborden").distinct().count()
-    assert quarantined.where(F.col("suborden").isNotNull() & F.col("_archivo").isNotNull()).count() >= 0
+    assert ok.count() + quarantined.count() == trips.count()
+    known = {r["archivo"] for r in deliveries.select("archivo").collect()}
+    assert all(r["suborden"] is None or r["_archivo"] not in known for r in quarantined.collect())
