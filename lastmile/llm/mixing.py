@@ -211,9 +211,10 @@ class Mixture:
 
     def texts(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """The mixture as documents: ``docs`` with its own columns, one row for
-        every pass that takes words of a document, holding the words taken.
+        every run of adjacent words that a pass takes from a document.
 
-        A document taken whole keeps its text as it is.  Ids are meant to be
+        Words with a gap between them never share a row, so each text reads as
+        it was written.  A document taken whole keeps its text as it is.  Ids are meant to be
         unique; rows that share one get the words taken from all of them.
         """
         spans = self.pieces.groupBy("place", "turn").agg(
@@ -222,18 +223,26 @@ class Mixture:
         passes = self.documents.where("place is not null").join(spans, "place")
         passes = passes.select(F.col("doc_id").alias("__id"), "__spans")
         mixed = docs.join(passes, F.col(doc_id).eqNullSafe(F.col("__id")))
-        return mixed.withColumn(text, cut_words(F.col(text), F.col("__spans"))).select(*docs.columns)
+        return mixed.withColumn(text, F.explode(cut_words(F.col(text), F.col("__spans")))).select(*docs.columns)
 
 
-@F.arrow_udf(T.StringType())
+@F.arrow_udf(T.ArrayType(T.StringType()))
 def cut_words(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """The given spans of words of each text, with the white space after each
-    word; the first word brings the white space before it."""
+    """The given spans of words of each text, adjacent ones as one piece, with
+    the white space after each word; the first word brings the white space
+    before it."""
 
-    def cut(value: str, wanted: list[dict]) -> str:
+    def cut(value: str, wanted: list[dict]) -> list[str]:
         words = WORD.findall(value)
         if sum(s["n_words"] for s in wanted) >= len(words):
-            return value
-        return "".join(w for s in wanted for w in words[s["first_word"] : s["first_word"] + s["n_words"]])
-
-    return pa.array([cut(t or "", s) for t, s in zip(text.to_pylist(), spans.to_pylist())], pa.string())
+            return [value]
+        runs: list[list[int]] = []
+        for s in wanted:
+            first, end = s["first_word"], s["first_word"] + s["n_words"]
+            if runs and runs[-1][1] == first:
+                runs[-1][1] = end
+            else:
+                runs.append([first, end])
+        return ["".join(words[first:end]) for first, end in runs if first < len(words)]
+
+    return pa.array([cut(t or "", s) for t, s in zip(text.to_pylist(), spans.to_pylist())], pa.list_(pa.string()))

@@ -98,6 +98,12 @@ def test_mixture_meets_targets(docs, rows, nothing):
     assert Mixture(nothing).taken().count() == 0
 
 
+def test_mixed_texts_have_no_false_joins(docs, rows):
+    whole, mixed = {r[0]: r[1] for r in rows}, Mixture(docs, block_words=8).texts(docs).collect()
+    assert all(r["text"] in whole[r["doc_id"]] for r in mixed)
+    assert any(r["text"] != whole[r["doc_id"]] for r in mixed)
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     prints = {r[0]: simhash.text_fingerprint((r[1] or "").encode(), 3) for r in rows}
     group = {i: i for i in prints}
