@@ -40,12 +40,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group.
 
-    A row without id stays only in a group without any; of rows that share an
-    id one stays.
+    A row without id stays only in a group without any.
     """
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    first = groups.select(F.col("component_id").alias("__id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs, words=3, distance=3)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

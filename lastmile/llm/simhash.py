@@ -129,6 +129,17 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     return variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(verified, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``fingerprint`` of every row; ``first_id`` and the group's
+    ``root`` of every distinct fingerprint."""
+    marked = kept(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), words).alias("fingerprint")))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
+    return marked, distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -138,13 +149,27 @@ def near_duplicates(
     smallest id that can be reached over links, null only if no document of
     the group has an id.  Repeated rows stay repeated.
     """
-    marked = kept(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), words).alias("fingerprint")))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), distance))
-    grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    marked, grouped = _grouped(docs, doc_id, text, words, distance)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(grouped.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, distance: int = 3
+) -> DataFrame:
+    """One row of ``docs`` for every group of near-duplicates.
+
+    It is the one with the smallest id, or one without id if the group has no
+    other.  Rows are told apart by fingerprint and id, so different texts that
+    have no id or share one all stay.
+    """
+    _, grouped = _grouped(docs, doc_id, text, words, distance)
+    order = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    first = grouped.groupBy("root").agg(F.min(order).alias("first"))
+    # The id's hash is never null, so one shuffle serves the join and what follows.
+    keys = ["__fingerprint", "__id"]
+    first = first.select(F.col("first.fingerprint").alias(keys[0]), F.xxhash64("first.first_id").alias(keys[1]))
+    marked = docs.withColumn(keys[0], fingerprint(F.col(text), words)).withColumn(keys[1], F.xxhash64(doc_id))
+    return marked.join(first, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from lastmile.llm import chat, language_id, pieces, quality, search, sharding, simhash, sketches, token_files
 from lastmile.llm.components import connected_components
 from lastmile.llm.mixing import Mixture, share_out
@@ -116,6 +117,13 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    one, two, three, four = (sentence(i, EN + " " + ES, 40) for i in range(4))
+    made_up = [(None, one), (None, one), (None, two), (7, three), (7, four), (9, four), (None, four)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(made_up, "doc_id bigint, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, one), (None, two), (7, three), (7, four)])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_near_links_connect_every_close_pair(spark, distance):
     rng = random.Random(distance)
