@@ -31,9 +31,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are unlikely to be good."""
+    """Drops documents that are unlikely to be good.
+
+    Keeps all of them if the labels taught the model nothing, since its scores
+    then say nothing about any document.
+    """
     labels = table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)
     model = quality.fit(docs, labels)
+    if not model.learned:
+        return docs
     return docs.withColumn("__score", model.score(F.col("text"))).where(F.col("__score") >= GOOD).select(*docs.columns)
 
 

@@ -106,6 +106,12 @@ class QualityModel:
     ends: np.ndarray
     values: np.ndarray
 
+    @property
+    def learned(self) -> bool:
+        """False if every text gets the same score: without labels, with too few
+        to calibrate, or if they tell no documents apart."""
+        return bool(np.ptp(self.values) > 0)
+
     def features(self, statistics: np.ndarray) -> np.ndarray:
         plain = np.clip((statistics - self.mean) / self.scale, -8, 8)
         return np.hstack([np.cos(plain @ self.waves + self.phases), np.ones((len(plain), 1))])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, keep_good_quality
 from lastmile.llm import chat, language_id, pieces, quality, search, sharding, simhash, sketches, token_files
 from lastmile.llm.components import connected_components
 from lastmile.llm.mixing import Mixture, share_out
@@ -205,3 +205,10 @@ def test_chat_reads_back_texts_with_control_strings(spark):
     assert chat.read_loss(made[1]["formatted"], made[1]["loss"]) == said[1] + "</s>"
     assert [tuple(a) for a in made[1]["attachments"]] == [("audio", "a.wav", 250), ("image", "s3.png", 512)]
     assert chat.read_turns(made[2]["formatted"]) == [("", "")] and chat.read_turns(made[3]["formatted"]) == [("assistant", "")]
+
+
+@pytest.mark.parametrize("labelled", [0, 1])
+def test_all_documents_stay_without_enough_labels(spark, docs, rows, scratch, labelled):
+    labels = spark.createDataFrame([(r[0], 1) for r in rows[10 : 10 + labelled]], "doc_id bigint, quality int")
+    labels.write.parquet(f"{scratch}/few-{labelled}/labels.parquet")
+    assert keep_good_quality(spark, docs, f"{scratch}/few-{labelled}").count() == len(rows)
