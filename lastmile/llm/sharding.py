@@ -16,24 +16,44 @@ count as a value of their own; rows that are equal in the key may swap places.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-# Numpy draws hypergeometric counts exactly below this many rows.
-EXACT_DRAW = 10**9
+# Numpy draws hypergeometric counts only below this many rows.
+NUMPY_DRAW = 10**9
+
+
+def _hypergeometric(rng: np.random.Generator, good: int, bad: int, rows: int) -> int:
+    """How many of ``rows`` rows drawn from ``good`` + ``bad`` are good.
+
+    Inverts the distribution around its mode, built from the ratios of
+    neighbouring chances, which stay precise at any size.  What lies further
+    out has a chance far below the precision of a double.
+    """
+    total = good + bad
+    mode = (rows + 1) * (good + 1) // (total + 2)
+    reach = 60 + 12 * math.isqrt(rows * good * bad * (total - rows) // total**3)
+    low, high = max(0, rows - bad, mode - reach), min(good, rows, mode + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = (good - k) * (rows - k) / ((k + 1) * (bad - rows + k + 1))
+    logs = np.cumsum(np.log(np.concatenate(([1.0], ratios))))
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(chances, rng.random() * chances[-1]))
 
 
 def _draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     """How many of ``rows`` rows go to each slice, given the room left."""
-    if room.sum() < EXACT_DRAW:
+    if room.sum() < NUMPY_DRAW:
         return rng.multivariate_hypergeometric(room, rows, method="marginals")
-    drawn = np.zeros_like(room)
-    while (left := rows - drawn.sum()) > 0:
-        free = room - drawn
-        drawn += np.minimum(rng.multinomial(left, free / free.sum()), free)
+    drawn, left, others = np.zeros_like(room), int(rows), int(room.sum())
+    for i, size in enumerate(room.tolist()):
+        others -= size
+        drawn[i] = _hypergeometric(rng, size, others, left) if left else 0
+        left -= int(drawn[i])
     return drawn
 
 

@@ -3,6 +3,7 @@ over small rows that include null, empty, repeated and very long texts."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -81,6 +82,17 @@ def test_shards_have_exact_sizes_and_gapless_slots(docs, rows, nothing):
     assert sharding.shuffle_into_shards(nothing, 5, ["doc_id"]).count() == 0
 
 
+def test_counts_of_huge_tables_are_hypergeometric():
+    rng, room, rows = np.random.default_rng(0), np.array([10**9, 10**9, 0, 5]), 19 * 10**8
+    draws = np.array([sharding._draw(rng, room, rows) for _ in range(300)])
+    assert (draws.sum(axis=1) == rows).all() and (draws >= 0).all() and (draws <= room).all()
+    spread = (rows * 0.25 * 0.05) ** 0.5
+    assert abs(draws[:, 0].std() / spread - 1) < 0.2 and abs(draws[:, 0].mean() - rows / 2) < spread / 4
+    small = np.array([sharding._hypergeometric(rng, 6, 4, 5) for _ in range(20_000)])
+    chances = [math.comb(6, k) * math.comb(4, 5 - k) / math.comb(10, 5) for k in range(6)]
+    assert np.abs(np.bincount(small, minlength=6) / len(small) - chances).max() < 0.02
+
+
 def test_mixture_meets_targets(docs, rows, nothing):
     assert share_out([10, 10, 100], [1, 1, 1], 3) == [30, 30, 60]
     mixture = Mixture(docs, block_words=8)
