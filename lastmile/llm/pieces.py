@@ -13,6 +13,7 @@ replaced.  Equal texts always give equal ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lastmile.llm.chunk_table import ChunkTable, groups, id_lists, packed_ids
+from lastmile.llm.chunk_table import ChunkTable, byte_groups, groups, id_lists, packed_ids
 
 MARK = "▁"
 # Markers (written as spaces) with the characters that follow them.
@@ -48,7 +49,6 @@ def marked_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-@lru_cache(maxsize=4)
 def word_table(model: str) -> ChunkTable:
     sp = processor(model)
     if not words_stand_alone(model):
@@ -63,12 +63,16 @@ def encode(text: Column, model: str, ends: bool = True) -> Column:
     """Piece ids of each text, between begin and end ids if ``ends``."""
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        sp = processor(model)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sp, table = processor(model), word_table(model)
         first, last = (id_.to_bytes(4, "little") if ends else b"" for id_ in (sp.bos_id(), sp.eos_id()))
-        return id_lists([first + ids + last for group in groups(texts) for ids in word_table(model).ids(group)])
+        for texts in batches:
+            for part in byte_groups(texts):
+                yield id_lists([first + ids + last for group in groups(part) for ids in table.ids(group)])
 
-    return encoded(text)
+    # Spark copies a deterministic function into every use of its result, and
+    # would encode each text once for its ids, once for their digest and so on.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: str) -> Column:
