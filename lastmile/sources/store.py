@@ -1,17 +1,27 @@
-"""The layer store: one Parquet folder per table under a root folder, each
-registered as an external table of the session catalog.
+"""The layer store: one folder per table under a root folder, with one Parquet
+folder in it for every time the table was written.
 
-Writes replace a table entirely, so reruns never append.  The catalog
-database is named after the root, so two stores never share tables.
+A write replaces a table entirely, so reruns never append.  It becomes visible
+when it is complete: whoever opens a table, in whatever session, gets the
+latest complete version, and whoever is still reading an older one can finish,
+since that stays in place.  Old versions may be removed once nobody reads them.
+
+The latest version is also registered in the session's catalog, for SQL.  The
+catalog database is named after the root, so two stores never share tables.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Versions sort by the time of their write.
+VERSION_PREFIX = "version-"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -29,25 +39,37 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder on any of Spark's file systems."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in files.listStatus(where) if f.isDirectory()] if files.exists(where) else []
+
+    def _latest(self, name: str) -> str | None:
+        """Folder of the latest version that was written completely."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for version in sorted(self._folders(self.path(name)), reverse=True):
+            done = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{version}/_SUCCESS")
+            if version.startswith(VERSION_PREFIX) and done.getFileSystem(conf).exists(done):
+                return f"{self.path(name)}/{version}"
+        return None
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table."""
-        df.write.mode("overwrite").format("parquet").option("path", self.path(name)).saveAsTable(self.qualified(name))
-        return self.read(name)
+        version = f"{self.path(name)}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("overwrite").format("parquet").option("path", version).saveAsTable(self.qualified(name))
+        return self.spark.read.parquet(version)
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, also one that another session has written."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.catalog.createTable(self.qualified(name), path=self.path(name), source="parquet")
-        return self.spark.table(self.qualified(name))
+        """The latest version of a stored table, whichever session wrote it."""
+        version = self._latest(name)
+        if version is None:
+            raise FileNotFoundError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(version)
 
     def names(self) -> list[str]:
-        """Names of the tables stored so far by any session, sorted: the folders
-        whose write was completed."""
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = [f.getPath() for f in files.listStatus(root) if f.isDirectory()] if files.exists(root) else []
-        return sorted(f.getName() for f in folders if files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+        """Names of the tables stored so far by any session, sorted."""
+        return sorted(name for name in self._folders(self.root) if self._latest(name))
 
 
 def layer_of(name: str) -> str:

@@ -97,3 +97,16 @@ def test_audit_finds_layers_that_disagree(spark, small_dir, scratch):
     store.write(schemas.GOLD_KPI_RETURNS, store.read(schemas.GOLD_KPI_DELIVERIES).where("false"))
     failed = {r["comprobacion"]: r["hallado"] for r in audit_stored_layers(store).collect() if not r["cumple"]}
     assert failed == {"motivos": 0}
+
+
+def test_other_sessions_see_each_refresh_and_readers_finish(spark, scratch):
+    writer, reader = TableStore(spark.newSession(), scratch), TableStore(spark, scratch)
+    writer.write("gold_x", writer.spark.range(3))
+    before = reader.read("gold_x")
+    assert before.count() == 3
+    writer.write("gold_x", writer.spark.range(5))
+    assert reader.read("gold_x").count() == 5 and reader.names() == ["gold_x"]
+    # Whoever opened the table earlier still reads what it was then.
+    assert before.count() == 3
+    with pytest.raises(FileNotFoundError):
+        reader.read("gold_y")
