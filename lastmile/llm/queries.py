@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import settings
-from lastmile.llm import language_id, pieces, quality, search, sharding, simhash, token_files
+from lastmile.llm import exact_dedup, language_id, pieces, quality, search, sharding, simhash, token_files
 from lastmile.llm.digests import ids_crc32, ids_sha256
 from lastmile.llm.mixing import Mixture
 from lastmile.llm.samples import fold
@@ -102,3 +102,8 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 50."""
     docs = table(spark, folder, "documents")
     return search.top_documents(docs, docs.where(F.col("doc_id") % 50 == 0), k=10)
+
+
+def group_equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and the one that stays."""
+    return exact_dedup.duplicate_groups(table(spark, folder, "documents"))
