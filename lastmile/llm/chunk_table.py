@@ -70,11 +70,11 @@ def groups(column: pa.Array) -> Iterator[list[str]]:
         yield [t or "" for t in column.slice(start, TEXTS_AT_ONCE).to_pylist()]
 
 
-def byte_groups(column: pa.Array) -> Iterator[pa.Array]:
+def byte_groups(column: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
     """Consecutive parts of an Arrow column of texts, about equal in bytes;
     null reads as empty."""
     texts = pc.fill_null(column, "")
-    group = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
+    group = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // size
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts.slice(start, end - start)

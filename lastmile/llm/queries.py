@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile import settings
-from lastmile.llm import exact_dedup, language_id, pieces, quality, search, sharding, simhash, token_files
+from lastmile.llm import exact_dedup, language_id, pieces, quality, ranked_search, search, sharding, simhash, token_files
 from lastmile.llm.digests import ids_crc32, ids_sha256
 from lastmile.llm.mixing import Mixture
 from lastmile.llm.samples import fold
+from lastmile.llm.stored import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -58,7 +57,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Position, length and checksum of every document's ids, read back from
     the token files of all documents."""
-    path = os.path.join(settings.store_dir(spark), "token_files", uuid.uuid4().hex)
+    path = f"{scratch_folder(spark, 'token_files')}/ids"
     docs = table(spark, folder, "documents")
     token_files.write_token_files(docs, path, tokenizer_file(WORD_TOKENIZER), end_id=1)
     return token_files.read_token_files(spark, path).select(
@@ -107,3 +106,10 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_equal_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and the one that stays."""
     return exact_dedup.duplicate_groups(table(spark, folder, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, best first."""
+    index = ranked_search.RankedIndex.build(table(spark, folder, "documents"), f"{scratch_folder(spark, 'ranked')}/index")
+    found = index.search(table(spark, folder, "benchmark"), 20)
+    return found.select(F.col("query_id").alias("item_id"), F.col("rank").cast("int").alias("rank"), "doc_id", "score")
