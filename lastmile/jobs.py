@@ -19,15 +19,19 @@ from lastmile.plans import (
     approximate,
     audit,
     bronze,
+    fleet,
     gold,
     history,
     incremental,
+    live_scorecards,
     quality,
     reconciliation,
     refresh,
     reports,
     returned_orders,
+    returned_status,
     scorecards,
+    service_levels,
     silver,
 )
 from lastmile.sources import sheets
@@ -549,6 +553,16 @@ def upsert_latest_trip_state(
     return store.write(STATE_TABLE, merger.current() or nothing)
 
 
+def maintain_scorecards(
+    spark: SparkSession, source_dir: str, batch_size: int | None = None, max_batches: int | None = None
+) -> DataFrame:
+    """Apply new deliveries to the stored client, carrier and vehicle scorecards."""
+    cards = live_scorecards.LiveScorecards(spark, _job_root(spark, "maintain_scorecards", source_dir))
+    trips = silver_trips_from(spark, source_dir, keep=("_archivo",))
+    cards.run(sheets.read_deliveries(spark, source_dir), trips, batch_size, max_batches)
+    return cards.current()
+
+
 # Further scorecards of the same operation.
 
 def carrier_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -587,6 +601,36 @@ def open_orders_by_centre_day(spark: SparkSession, source_dir: str) -> DataFrame
     return history.open_orders_by_centre_day(*_sent_trips(spark, source_dir))
 
 
+def status_when_returned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every return with the status its sub-order had at that moment."""
+    return returned_status.status_when_returned(*_sent_trips(spark, source_dir), silver_returns_from(spark, source_dir))
+
+
+def on_time_in_full_by_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each client's orders delivered complete and on time."""
+    return service_levels.on_time_in_full_by_client(*_sent_trips(spark, source_dir))
+
+
+def service_level_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service level of the operation, its centres, their carriers and routes."""
+    return service_levels.service_level_subtotals(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def carrier_service_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day on which each carrier's on-time rate began to fall."""
+    return service_levels.carrier_service_breaks(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def double_booked_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles on two or more routes at the same time."""
+    return fleet.double_booked_vehicles(silver_trips_from(spark, source_dir, order_key=False))
+
+
+def missing_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and weeks for which a centre sent no workbook."""
+    return reconciliation.missing_workbooks(sheets.read_deliveries(spark, source_dir))
+
+
 def fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the return facts with the attributes of their trips."""
     store = job_store(spark, "fact_returns", source_dir)

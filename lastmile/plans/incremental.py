@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lastmile import schemas
+from lastmile.operators.sequencing import FILE_RANK_SHIFT
 from lastmile.plans.reconciliation import workbook_cutoffs
 from lastmile.plans.sql_parts import SILVER_TRIPS_CTE
 
@@ -156,6 +157,21 @@ class WorkbookLoader:
         return ", ".join(f"`{c}` {types.get(c, 'string')}" for c in cols)
 
 
+def sheet_row() -> F.Column:
+    """A trip's row number in its sheet.  Unlike ``row_seq``, which also ranks
+    the workbooks known so far, it can be stored and compared later on."""
+    return F.col("row_seq").bitwiseAND(F.lit(FILE_RANK_SHIFT - 1))
+
+
+def latest_orders(trips: DataFrame, deliveries: DataFrame, columns: list[str]) -> DataFrame:
+    """``suborden`` and the given columns of every sub-order's latest version:
+    the last row of the delivered workbook with the latest cut-off."""
+    cut = workbook_cutoffs(deliveries).withColumnRenamed(schemas.FILE_COLUMN, "_archivo")
+    sent = trips.where(F.col("suborden").isNotNull()).join(cut, "_archivo")
+    last = F.max(F.struct("_corte", "row_seq", *columns)).alias("_last")
+    return sent.groupBy("suborden").agg(last).select("suborden", *[F.col(f"_last.{c}") for c in columns])
+
+
 # Current trip state keyed by sub-order.
 
 STATE_COLUMNS = [
@@ -177,10 +193,10 @@ def versioned_trips(trips: DataFrame, deliveries: DataFrame) -> tuple[DataFrame,
 def workbook_versions(rows: DataFrame) -> DataFrame:
     """Per (sub-order, workbook): its newest row and how many rows it had.
 
-    The newest row is the max of (version, row_seq, values) structs, a
+    The newest row is the max of (version, sheet row, values) structs, a
     partial aggregate, so a hot sub-order is reduced inside every task.
     """
-    newest = F.max(F.struct(F.col("_corte").alias("version"), F.col("row_seq"), *[F.col(c) for c in STATE_COLUMNS]))
+    newest = F.max(F.struct(F.col("_corte").alias("version"), sheet_row().alias("fila"), *[F.col(c) for c in STATE_COLUMNS]))
     return rows.groupBy("suborden", F.col("_archivo").alias("archivo")).agg(
         newest.alias("_v"), F.count(F.lit(1)).alias("_n")
     )
@@ -191,9 +207,10 @@ def merge_state(versions: DataFrame) -> DataFrame:
 
     The reduction is a max and a sum, both order-free, so applying
     workbooks in any order (a late file with an older cut-off included)
-    gives the same state.
+    gives the same state.  Of workbooks with equal cut-offs, the one whose name
+    comes last counts.
     """
-    best = F.max(F.struct(F.col("_v"), F.col("archivo")))
+    best = F.max(F.struct(F.col("_v.version"), F.col("archivo"), F.col("_v")))
     per_key = versions.groupBy("suborden").agg(best.alias("_b"), F.sum("_n").cast("bigint").alias("versiones"))
     return per_key.select(
         "suborden",

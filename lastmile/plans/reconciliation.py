@@ -125,6 +125,27 @@ def late_workbook_report(deliveries: DataFrame, limit_hours: float = 24.0) -> Da
     ).orderBy("carga_id")
 
 
+# Days between two workbooks of one centre.
+SHEET_DAYS = {schemas.TRIPS_SHEET: 1, schemas.RETURNS_SHEET: 7}
+
+
+def missing_workbooks(deliveries: DataFrame) -> DataFrame:
+    """Gaps between the cut-offs of each centre's workbooks, and centres that
+    have stopped sending a sheet others still send."""
+    known = deliveries.where(F.col("hoja").isin(list(SHEET_DAYS)))
+    days = known.select("centro", "hoja", F.to_date("fecha_corte").alias("ultimo")).distinct()
+    latest = days.groupBy("hoja").agg(F.max("ultimo").alias("latest"))
+    following = F.lead("ultimo").over(Window.partitionBy("centro", "hoja").orderBy("ultimo"))
+    step = F.when(F.col("hoja") == schemas.RETURNS_SHEET, SHEET_DAYS[schemas.RETURNS_SHEET]).otherwise(SHEET_DAYS[schemas.TRIPS_SHEET])
+    gaps = days.withColumn("siguiente", following).join(latest, "hoja")
+    # The workbook that ends a gap is there; at the end of the log it is missing too.
+    whole_steps = F.floor(F.datediff(F.coalesce("siguiente", "latest"), "ultimo") / step)
+    missing = whole_steps - F.when(F.col("siguiente").isNotNull(), 1).otherwise(0)
+    return gaps.select("centro", "hoja", "ultimo", "siguiente", missing.cast("bigint").alias("faltantes")).where(
+        "faltantes > 0"
+    ).orderBy("centro", "hoja", "ultimo")
+
+
 def redelivered_workbooks(deliveries: DataFrame, trips_sheet: DataFrame, returns_sheet: DataFrame) -> DataFrame:
     """Workbooks delivered two or more times, with the sheet rows each brought.
 
@@ -299,3 +320,16 @@ SELECT CAST(orden AS INTEGER) AS orden, tramo, CAST(devoluciones AS BIGINT) AS d
   {rate_sql('devoluciones', 'n.n')} AS pct
 FROM c, n ORDER BY orden
 """
+
+MISSING_WORKBOOKS_SQL = """
+WITH d AS (
+  SELECT DISTINCT centro, hoja, CAST(fecha_corte AS DATE) AS dia, CASE hoja WHEN 'DEVOLUCIONES' THEN 7 ELSE 1 END AS paso
+  FROM planillas WHERE hoja IN ('VIAJES DIARIOS', 'DEVOLUCIONES')
+),
+n AS (SELECT *, (SELECT min(dia) FROM d x WHERE x.centro = d.centro AND x.hoja = d.hoja AND x.dia > d.dia) AS sig FROM d)
+SELECT centro, hoja, dia AS ultimo, sig AS siguiente, CAST((sig - dia) // paso - 1 AS BIGINT) AS faltantes
+FROM n WHERE (sig - dia) // paso > 1
+UNION ALL
+SELECT centro, hoja, dia, NULL, CAST(((SELECT max(dia) FROM d y WHERE y.hoja = n.hoja) - dia) // paso AS BIGINT)
+FROM n WHERE sig IS NULL AND ((SELECT max(dia) FROM d y WHERE y.hoja = n.hoja) - dia) // paso > 0
+"""

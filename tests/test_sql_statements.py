@@ -27,6 +27,10 @@ MODULES = [
     "lastmile.plans.approximate",
     "lastmile.plans.history",
     "lastmile.plans.returned_orders",
+    "lastmile.plans.returned_status",
+    "lastmile.plans.service_levels",
+    "lastmile.plans.fleet",
+    "lastmile.plans.live_scorecards",
     "lastmile.streaming.dashboards",
 ]
 
