@@ -35,7 +35,7 @@ from lastmile.plans import (
     silver,
 )
 from lastmile.sources import sheets
-from lastmile.streaming import dashboards, runner
+from lastmile.streaming import dashboards, runner, sightings
 from lastmile.sources.store import TableStore
 
 
@@ -506,6 +506,41 @@ def streaming_return_reason_counts(spark: SparkSession, source_dir: str, run_ts:
                        dashboards.finish_return_reasons, [F.desc("cantidad"), F.asc("observaciones")])
 
 
+def _arrived_trips(spark: SparkSession, name: str, source_dir: str, store) -> str:
+    """Stream the trips sheet, cleaned and with workbook and sheet row, into
+    ``store(rows, folder, batch)``; returns the folder."""
+    schema = sheets.read_trips_sheet(spark, source_dir).schema
+    raw = runner.sheet_stream(spark, f"{source_dir}/{schemas.TRIPS_TABLE}.parquet*", schema)
+    ts = settings.run_ts(spark)
+    landed = bronze.bronze_trips(raw.withColumn("_fila", F.col(schemas.ROW_COLUMN)), ts, order_key=False)
+    folder, progress = _stream_paths(spark, name, source_dir)
+    sightings.store_batches(
+        silver.silver_trips(landed, ts, keep=("_archivo", "_fila")), lambda rows, batch: store(rows, folder, batch), progress
+    )
+    return folder
+
+
+def streaming_hourly_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed deliveries per centre and hour, from the trips stream."""
+    deliveries = sheets.read_deliveries(spark, source_dir)
+    folder = _arrived_trips(
+        spark, "streaming_hourly_deliveries", source_dir,
+        lambda rows, folder, batch: sightings.HourlyDeliveries(folder).store(rows, deliveries, batch),
+    )
+    return sightings.HourlyDeliveries(folder).result(spark)
+
+
+def stalled_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sub-orders whose status has not moved for three days, from the trips stream."""
+    deliveries = sheets.read_deliveries(spark, source_dir)
+    folder = _arrived_trips(
+        spark, "stalled_order_alerts", source_dir,
+        lambda rows, folder, batch: sightings.write_batch(sightings.order_sightings(rows, deliveries), folder, batch),
+    )
+    now = deliveries.agg(F.max("recibido_en")).first()[0]
+    return sightings.stalled_order_alerts(spark.read.parquet(folder), now)
+
+
 # Incremental loads driven by the workbook delivery log.
 
 STATE_TABLE = "estado_viajes"

@@ -32,6 +32,7 @@ MODULES = [
     "lastmile.plans.fleet",
     "lastmile.plans.live_scorecards",
     "lastmile.streaming.dashboards",
+    "lastmile.streaming.sightings",
 ]
 
 
