@@ -24,6 +24,7 @@ from lastmile.plans import (
     history,
     incremental,
     live_scorecards,
+    places,
     quality,
     reconciliation,
     refresh,
@@ -661,6 +662,22 @@ def double_booked_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.double_booked_vehicles(silver_trips_from(spark, source_dir, order_key=False))
 
 
+FLEET_TABLE = "resumen_flota_diario"
+
+
+def active_fleet_trailing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles and routes in use over the last week, four weeks and quarter, per
+    centre and day, from daily summaries that are stored first."""
+    store = job_store(spark, "active_fleet_trailing_days", source_dir)
+    summaries = store.write(FLEET_TABLE, fleet.daily_fleet(silver_trips_from(spark, source_dir, order_key=False)))
+    return fleet.active_fleet_trailing_days(summaries)
+
+
+def same_place_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings of each street with the place they mean and its failed deliveries."""
+    return places.same_place_addresses(silver_trips_from(spark, source_dir, order_key=False))
+
+
 def missing_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days and weeks for which a centre sent no workbook."""
     return reconciliation.missing_workbooks(sheets.read_deliveries(spark, source_dir))

@@ -1,4 +1,4 @@
-"""What vehicles do over time: routes at once, and vehicles in use."""
+"""What vehicles do over time: routes at once, and vehicles in use lately."""
 
 from __future__ import annotations
 
@@ -55,6 +55,61 @@ def double_booked_vehicles(trips: DataFrame) -> DataFrame:
     return routes.join(busy, ["patente", "fecha"]).select("patente", "fecha", "rutas", "max_simultaneas", "minutos").orderBy("patente", "fecha")
 
 
+# Vehicles and routes in use, from daily sketches.
+
+# Registers of a sketch as a power of two: an error of 0.8 %, so that none of
+# very many estimates is off by 5 %.
+SKETCH_SIZE = 14
+COUNTED = {"patentes": "patente", "rutas": "id_ruta"}
+WEEK = 7
+
+
+def daily_fleet(trips: DataFrame) -> DataFrame:
+    """One summary per centre and promised day: sketches of its distinct
+    vehicles and routes."""
+    dated = trips.where("centro_transporte is not null and fecha_pactada is not null")
+    sketches = [F.hll_sketch_agg(c, SKETCH_SIZE).alias(n) for n, c in COUNTED.items()]
+    return dated.groupBy("centro_transporte", F.to_date("fecha_pactada").alias("fecha")).agg(*sketches)
+
+
+def _merged(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    return sketches.groupBy(*keys).agg(*(F.hll_union_agg(n).alias(n) for n in COUNTED))
+
+
+def _shifted(sketches: DataFrame, last: int, step: int) -> DataFrame:
+    """Every row counted for its own day and each ``step`` days later, up to ``last``."""
+    days = F.sequence(F.col("fecha"), F.date_add("fecha", last), F.expr(f"INTERVAL {step} DAYS"))
+    return sketches.withColumn("fecha", F.explode(days))
+
+
+def active_fleet(summaries: DataFrame, start: str, end: str) -> DataFrame:
+    """Distinct vehicles and routes per centre from ``start`` to ``end``, both included."""
+    period = summaries.where(F.col("fecha").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    estimates = [F.hll_sketch_estimate(n).cast("double").alias(n) for n in COUNTED]
+    return _merged(period, ["centro_transporte"]).select("centro_transporte", *estimates)
+
+
+def active_fleet_trailing_days(summaries: DataFrame, weeks: tuple[int, ...] = (1, 4, 13)) -> DataFrame:
+    """Distinct vehicles and routes of the weeks that end with each day.
+
+    Summaries are merged to weeks first, one ending on every day, and longer
+    periods from whole weeks: a quarter takes 13 of them, not 91 days.
+    """
+    keys = ["centro_transporte", "fecha"]
+    bounds = summaries.agg(F.min("fecha"), F.max("fecha")).first()
+    weekly = _merged(_shifted(summaries, WEEK - 1, 1), keys)
+    periods = None
+    for n in weeks:
+        merged = _merged(_shifted(weekly, (n - 1) * WEEK, WEEK), keys).withColumn("dias", F.lit(n * WEEK))
+        periods = merged if periods is None else periods.unionByName(merged)
+    days = F.sequence(*(F.lit(b and str(b)).cast("date") for b in bounds))
+    every = summaries.select("centro_transporte").distinct().withColumn("fecha", F.explode(days)).withColumn(
+        "dias", F.explode(F.array(*(F.lit(n * WEEK) for n in weeks)))
+    )
+    estimates = [F.coalesce(F.hll_sketch_estimate(n), F.lit(0)).cast("double").alias(n) for n in COUNTED]
+    return every.join(periods, [*keys, "dias"], "left").select(*keys, "dias", *estimates)
+
+
 # The same result stated in plain SQL over the landed tables, for the tests.
 
 DOUBLE_BOOKED_VEHICLES_SQL = f"""

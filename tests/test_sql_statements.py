@@ -31,6 +31,7 @@ MODULES = [
     "lastmile.plans.service_levels",
     "lastmile.plans.fleet",
     "lastmile.plans.live_scorecards",
+    "lastmile.plans.places",
     "lastmile.streaming.dashboards",
     "lastmile.streaming.sightings",
 ]
