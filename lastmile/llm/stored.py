@@ -1,10 +1,10 @@
-"""Intermediate tables kept on shared storage."""
+"""Folders for what a query stores on its way."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lastmile import settings
 
@@ -17,16 +17,3 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return path
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """Computes a table once and keeps it in the shared checkpoint folder.
-
-    Later steps read the files, so they see the same rows every time and a
-    lost executor costs no more than reading them again.
-    """
-    spark = df.sparkSession
-    folder = settings.checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
