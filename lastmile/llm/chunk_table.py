@@ -18,10 +18,8 @@ import pyarrow.compute as pc
 # Texts looked up together; their new chunks are segmented in one call.
 TEXTS_AT_ONCE = 64
 
-# Bytes of text whose distinct words are found together, and how many of these
-# words are Python objects at a time.
+# Bytes of text worked on together.
 BYTES_AT_ONCE = 8 << 20
-WORDS_AT_ONCE = 50_000
 
 
 class ChunkTable:
@@ -80,17 +78,15 @@ def byte_groups(column: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.Arra
         yield texts.slice(start, end - start)
 
 
-def ids_by_word(texts: pa.Array, table: ChunkTable, end_id: int) -> pa.ListArray:
+def ids_by_word(texts: pa.Array, segment: Callable[[pa.Array], pa.ListArray], end_id: int) -> pa.ListArray:
     """The ids of each text, then ``end_id``, for a tokenizer that drops white
-    space: every distinct word is looked up once and its ids are taken to all
-    its places."""
+    space: the distinct words are segmented together, each once, and their ids
+    are taken to all their places."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     borders = words.offsets.to_numpy()
     del words
-    parts = (coded.dictionary.slice(at, WORDS_AT_ONCE) for at in range(0, len(coded.dictionary), WORDS_AT_ONCE))
-    found = pa.concat_arrays([id_lists(table.ids(p.to_numpy(zero_copy_only=False).tolist())) for p in parts])
-    taken = found.take(coded.indices)
+    taken = segment(coded.dictionary).take(coded.indices)
     ends = taken.offsets.to_numpy()[borders - borders[0]]
     ids = np.insert(taken.values.to_numpy(), ends[1:], end_id)
     return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32), ids)

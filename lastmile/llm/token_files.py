@@ -15,30 +15,31 @@ their texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
-from lastmile.llm.chunk_table import ChunkTable, byte_groups, ids_by_word
+from lastmile.llm.chunk_table import byte_groups, ids_by_word
 
-# A run of letters between white space and white space or plain punctuation,
-# or else everything up to the next white space.  The tokenizer drops white
-# space and always parts letters from such punctuation, so no token reaches
-# across these borders.
-CHUNK = re.compile(r"""[A-Za-zÀ-ÖØ-öø-ÿ]+(?![^ \t-\r.,;:!?|$%&#*"()])|[^ \t-\r]+""")
+# A full stop or comma between a letter and white space.  The tokenizer always
+# parts it from the word, which then need not be segmented with and without it.
+STOP = r"(\pL)([.,])(\s)"
 
-# Words held in each half of a task's table: more of them take memory but spare
-# the tokenizer's work.
-KNOWN_WORDS = 350_000
+# Texts whose distinct words are segmented together, in bytes.
+BYTES_TOGETHER = 16 << 20
 
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Words handed to the tokenizer as one text, with a character between them that
+# becomes a token of its own, and texts in a call, whose results take much room.
+WORDS_TOGETHER = 100
+TEXTS_TOGETHER = 200
+BETWEEN = "\x01"
 
 FILE_OPTIONS = {
     "parquet.block.size": 64 << 20,
@@ -51,19 +52,27 @@ FILE_OPTIONS = {
 
 
 @lru_cache(maxsize=4)
-def word_table(tokenizer: str) -> ChunkTable:
-    library, lowered = Tokenizer.from_file(tokenizer), Tokenizer.from_file(tokenizer)
-    # Normalising Latin letters only means lower case, which is cheaper here.
-    lowered.normalizer = None
-
-    def segment(chunks: list[str]) -> list[list[int]]:
-        latin = [LATIN.fullmatch(c) is not None for c in chunks]
-        quick = lowered.encode_batch_fast([c.lower() for c, plain in zip(chunks, latin) if plain], add_special_tokens=False)
-        rest = library.encode_batch_fast([c for c, plain in zip(chunks, latin) if not plain], add_special_tokens=False)
-        quick, rest = iter(quick), iter(rest)
-        return [next(quick if plain else rest).ids for plain in latin]
-
-    return ChunkTable(CHUNK.findall, segment, KNOWN_WORDS)
+def library(tokenizer: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer)
+
+
+def word_ids(words: pa.Array, tokenizer: str) -> pa.ListArray:
+    """The ids of each word of an Arrow column."""
+    if pc.any(pc.match_substring(words, BETWEEN)).as_py():
+        found = library(tokenizer).encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([f.ids for f in found], pa.list_(pa.int32()))
+    (between,) = library(tokenizer).encode(BETWEEN, add_special_tokens=False).ids
+    groups = pa.ListArray.from_arrays(np.append(np.arange(0, len(words), WORDS_TOGETHER), len(words)).astype(np.int32), words)
+    texts = pc.binary_join(groups, f" {BETWEEN} ")
+    parts = [np.empty(0, np.int32)]
+    for at in range(0, len(texts), TEXTS_TOGETHER):
+        some = texts.slice(at, TEXTS_TOGETHER).to_pylist()
+        found = library(tokenizer).encode_batch_fast(some, add_special_tokens=False)
+        parts += [np.array([*f.ids, between], dtype=np.int32) for f in found]
+    ids = np.concatenate(parts)
+    ends = np.flatnonzero(ids == between)
+    starts = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, np.delete(ids, ends))
 
 
 def write_token_files(
@@ -74,8 +83,9 @@ def write_token_files(
         start = 0
         for batch in batches:
             at = 0
-            for texts in byte_groups(batch.column(2)):
-                ids = ids_by_word(texts, word_table(tokenizer), end_id)
+            for texts in byte_groups(batch.column(2), BYTES_TOGETHER):
+                parted = pc.replace_substring_regex(texts, STOP, r"\1 \2\3")
+                ids = ids_by_word(parted, partial(word_ids, tokenizer=tokenizer), end_id)
                 lengths = ids.value_lengths().to_numpy().astype(np.int64)
                 ends = start + np.cumsum(lengths)
                 part, id_ = (batch.column(i).slice(at, len(texts)) for i in (0, 1))
