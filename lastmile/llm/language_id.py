@@ -29,8 +29,6 @@ FILTERS = 8
 # Windows that go through the network together; their responses fit the cache.
 WINDOWS_AT_ONCE = 16
 TEXTS_AT_ONCE = 64
-# Characters taken from one training document, from anywhere in its text.
-SAMPLE_CHARS = 2048
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,19 +122,19 @@ def fit(
     doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
-    per_language: int = 250,
+    per_language: int = 150,
     epochs: int = 8,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Trains on about ``per_language`` labelled documents of each language.
+    """Trains on about ``per_language`` labelled documents of each language, with
+    their whole texts.
 
     Rows without text or language teach nothing; without any others the
     network knows no language and answers ``und``.
     """
     known = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample = about(known.where("text is not null"), "lang", "id", per_language)
-    start = F.pmod(F.xxhash64(F.lit("start"), "id"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)) + 1
-    rows = sorted(sample.select("id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+    rows = sorted(sample.select("id", "lang", "text").collect())
     languages, rng = sorted({r["lang"] for r in rows}), np.random.default_rng(seed)
     network = ByteNetwork.new(languages, rng)
     if not languages:
