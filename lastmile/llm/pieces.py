@@ -59,16 +59,25 @@ def word_table(model: str) -> ChunkTable:
     return ChunkTable(marked_words, lambda words: [ids or alone for ids in sp.encode(words, num_threads=1)])
 
 
+def _encoded(batches: Iterator[pa.Array], model: str, ends: bool) -> Iterator[pa.ListArray]:
+    sp, table = processor(model), word_table(model)
+    first, last = (id_.to_bytes(4, "little") if ends else b"" for id_ in (sp.bos_id(), sp.eos_id()))
+    for texts in batches:
+        for part in byte_groups(texts):
+            yield id_lists([first + ids + last for group in groups(part) for ids in table.ids(group)])
+
+
+def _decoded(lists: pa.Array, model: str) -> pa.Array:
+    sp = processor(model)
+    return pa.array([sp.decode(ids.tolist()) for ids in packed_ids(lists)], pa.string())
+
+
 def encode(text: Column, model: str, ends: bool = True) -> Column:
     """Piece ids of each text, between begin and end ids if ``ends``."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sp, table = processor(model), word_table(model)
-        first, last = (id_.to_bytes(4, "little") if ends else b"" for id_ in (sp.bos_id(), sp.eos_id()))
-        for texts in batches:
-            for part in byte_groups(texts):
-                yield id_lists([first + ids + last for group in groups(part) for ids in table.ids(group)])
+        yield from _encoded(batches, model, ends)
 
     # Spark copies a deterministic function into every use of its result, and
     # would encode each text once for its ids, once for their digest and so on.
@@ -80,7 +89,18 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        sp = processor(model)
-        return pa.array([sp.decode(ids.tolist()) for ids in packed_ids(lists)], pa.string())
+        return _decoded(lists, model)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, model: str) -> Column:
+    """``ids`` of each text between begin and end ids, and the ``text`` they stand
+    for, made in one go: a second function would need workers of its own."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, model, True):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["ids", "text"])
+
+    return both.asNondeterministic()(text)
