@@ -6,17 +6,14 @@ result as Parquet and hands it on.  Run ``run(spark, folder)`` for all of them.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile import settings
 from lastmile.llm import language_id, pieces, quality, simhash
 from lastmile.llm.mixing import Mixture
 from lastmile.llm.queries import GOOD, PIECE_MODEL, table, tokenizer_file
 from lastmile.llm.samples import fold
+from lastmile.llm.stored import scratch_folder
 
 # Chance below which the best language does not count as found.
 SURE = 0.3
@@ -59,11 +56,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every text, and the text they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
-    return encoded.select(
-        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", pieces.decode(F.col("ids"), model).alias("text")
-    )
+    both = pieces.encode_and_decode(F.col("text"), tokenizer_file(PIECE_MODEL))
+    encoded = docs.select("doc_id", "lang", "source", both.alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", F.size("encoded.ids").alias("n_tokens"), "encoded.*")
 
 
 STAGES = [
@@ -76,9 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the encoded corpus."""
+    """All stages over the documents of a folder; returns the encoded corpus.
+
+    The stages' files go when the application ends; write the result to keep it.
+    """
     docs = table(spark, folder, "documents")
-    path = os.path.join(settings.store_dir(spark), "corpus", uuid.uuid4().hex)
+    path = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{path}/{name}")
         docs = spark.read.parquet(f"{path}/{name}")
