@@ -423,8 +423,9 @@ def export_gold_csv(spark: SparkSession, source_dir: str, run_ts: str | None = N
     """Export the Gold tables as BI-ready CSV; data lines per table."""
     ts = settings.run_ts(spark, run_ts)
     store = job_store(spark, "export_gold_csv", source_dir)
-    trips = silver_trips_from(spark, source_dir, ts)
-    returns = silver_returns_from(spark, source_dir, ts, order_key=False)
+    # Six tables are built from the stored layer, so the sheets are cleaned once.
+    trips = refresh.refine_silver_trips(store, bronze_trips_from(spark, source_dir, ts), ts)
+    returns = refresh.refine_silver_returns(store, bronze_returns_from(spark, source_dir, ts, order_key=False), ts)
     refresh.write_gold(store, trips, returns, ts)
     return refresh.export_gold_csv(store, f"{store.root}/exports")
 
