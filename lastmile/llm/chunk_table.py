@@ -34,7 +34,7 @@ class ChunkTable:
         self,
         split: Callable[[str], list[str]],
         segment: Callable[[list[str]], list[list[int]]],
-        limit: int = 100_000,
+        limit: int = 50_000,
         longest: int = 60,
     ):
         self.split, self.segment, self.limit, self.longest = split, segment, limit, longest

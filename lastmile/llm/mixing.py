@@ -34,6 +34,8 @@ from lastmile.operators.checkpoints import kept
 BLOCK_WORDS = 64
 # Slots of one source in one shard are generated in runs of this length.
 RUN_SLOTS = 65_536
+# Texts that are Python objects at a time.
+ROWS_AT_ONCE = 500
 # A word with the white space after it.
 WORD = re.compile(r"(?:^[ \t-\r]*)?[^ \t-\r]+[ \t-\r]*")
 
@@ -245,4 +247,8 @@ def cut_words(text: pa.Array, spans: pa.Array) -> pa.Array:
                 runs.append([first, end])
         return ["".join(words[first:end]) for first, end in runs if first < len(words)]
 
-    return pa.array([cut(t or "", s) for t, s in zip(text.to_pylist(), spans.to_pylist())], pa.list_(pa.string()))
+    kind, done = pa.list_(pa.string()), []
+    for at in range(0, len(text), ROWS_AT_ONCE):
+        some = zip(*(c.slice(at, ROWS_AT_ONCE).to_pylist() for c in (text, spans)))
+        done.append(pa.array([cut(t or "", s) for t, s in some], kind))
+    return pa.concat_arrays(done) if done else pa.array([], kind)
