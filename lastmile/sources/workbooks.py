@@ -71,11 +71,24 @@ def _sheet_part(zf: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
+def _text(item) -> str:
+    """The text of a string item; reading aids for Asian scripts are left out."""
+    runs = (part.find("m:t", _NS) if part.tag == _M + "r" else part for part in item if part.tag in (_M + "t", _M + "r"))
+    return "".join(t.text or "" for t in runs if t is not None)
+
+
+def _epoch(zf: zipfile.ZipFile) -> dt.datetime:
+    """Day 0 of the workbook's date numbers: some count from 1904."""
+    settings = ElementTree.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if from_1904 else _EXCEL_EPOCH
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -104,10 +117,15 @@ def _number_text(stored: str) -> str:
     return text.removesuffix(".0")
 
 
-def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
+def _date_text(moment: dt.datetime) -> str:
+    return (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0, tzinfo=None).isoformat(" ")
+
+
+def _cell_text(c, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(_M + "t"))
+        item = c.find("m:is", _NS)
+        return "" if item is None else _text(item)
     v = c.find("m:v", _NS)
     if v is None or v.text is None:
         return None
@@ -117,11 +135,12 @@ def _cell_text(c, shared: list[str], date_styles: set[int]) -> str | None:
         return "True" if v.text.strip() == "1" else "False"
     if kind == "e":
         return None
+    if kind == "d":
+        return _date_text(dt.datetime.fromisoformat(v.text.strip()))
     if kind != "n":
         return v.text
     if int(c.get("s", "0")) in date_styles:
-        moment = _EXCEL_EPOCH + dt.timedelta(days=float(v.text))
-        return (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+        return _date_text(epoch + dt.timedelta(days=float(v.text)))
     return _number_text(v.text)
 
 
@@ -131,7 +150,7 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str
     part = _sheet_part(zf, sheet)
     if part is None:
         return
-    shared, date_styles = _shared_strings(zf), _date_styles(zf)
+    shared, date_styles, epoch, number = _shared_strings(zf), _date_styles(zf), _epoch(zf), 0
     with zf.open(part) as fh:
         for _, elem in ElementTree.iterparse(fh):
             if elem.tag != _M + "row":
@@ -139,8 +158,10 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str
             cells = {}
             for position, c in enumerate(elem.findall("m:c", _NS)):
                 ref = c.get("r")
-                cells[_column_index(ref) if ref else position] = _cell_text(c, shared, date_styles)
-            yield int(elem.get("r")), cells
+                cells[_column_index(ref) if ref else position] = _cell_text(c, shared, date_styles, epoch)
+            # A row without a number follows the one before it.
+            number = int(elem.get("r") or number + 1)
+            yield number, cells
             elem.clear()
 
 

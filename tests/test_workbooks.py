@@ -26,17 +26,26 @@ SHEET = f"""<worksheet xmlns="{MAIN}"><sheetData>
 STRINGS = ["Nº de Etiqueta", "Estado", "Fecha", "Activa", "SO1-1", "cerrado", "SO2-1"]
 
 
-def workbook() -> bytes:
+# Made up for the test: rows and cells without references, a day number in a
+# workbook that counts from 1904, date cells in ISO form, and a reading aid.
+PLAIN_SHEET = f"""<worksheet xmlns="{MAIN}"><sheetData>
+<row><c t="inlineStr"><is><t>Fecha</t></is></c><c t="inlineStr"><is><r><t>No</t></r><r><t>ta</t></r><rPh sb="0" eb="1"><t>x</t></rPh></is></c></row>
+<row><c s="1"><v>44621.5</v></c><c t="d"><v>2026-03-02T08:15:00</v></c></row>
+<row r="5"><c t="d"><v>2026-03-02</v></c></row><row><c><v>3</v></c></row>
+</sheetData></worksheet>"""
+
+
+def workbook(sheet: str = SHEET, settings: str = "") -> bytes:
     shared = "".join(f"<si><t>{s}</t></si>" for s in STRINGS)
     parts = {
         "[Content_Types].xml": "<Types xmlns=\"http://schemas.openxmlformats.org/package/2006/content-types\"/>",
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{settings}<sheets>'
         f'<sheet name="Otra" sheetId="1" r:id="rId1"/><sheet name="DEVOLUCIONES" sheetId="2" r:id="rId2"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PKG}">'
         f'<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/>'
         f'<Relationship Id="rId2" Target="worksheets/sheet2.xml" Type="x"/></Relationships>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": SHEET,
+        "xl/worksheets/sheet2.xml": sheet,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>',
     }
@@ -55,6 +64,14 @@ def test_decode_headers_and_cells():
     assert decode_workbook(workbook(), "NO EXISTE") == ([], [])
 
 
+def test_rows_without_numbers_and_other_kinds_of_dates():
+    headers, rows = decode_workbook(workbook(PLAIN_SHEET, '<workbookPr date1904="1"/>'), "DEVOLUCIONES")
+    assert headers == ["Fecha", "Nota"]
+    assert rows == [
+        (2, ["2026-03-02 12:00:00", "2026-03-02 08:15:00"]), (5, ["2026-03-02 00:00:00", None]), (6, ["3", None])
+    ]
+
+
 def test_read_workbooks_on_spark(spark, scratch):
     folder = os.path.join(scratch, "books")
     os.makedirs(folder)
