@@ -1,81 +1,120 @@
 """Exact top-k search by BM25 with block-max pruning.
 
-Documents are dealt into shards by id.  Each shard builds an inverted index
-whose postings are grouped into blocks of neighbouring documents, with the
-largest contribution of every term in every block.  For a query these maxima
-add up to a bound for each block; blocks are scored in the order of their
-bounds until the next bound is below the k-th best score, so skipping never
-changes the result.  Document frequencies and the mean length come from all
-documents, hence the scores of different shards are comparable and their best
-lists merge into the exact answer.
-
-Queries come in groups, and every group meets every shard once.  Terms are
-runs of characters other than ASCII white space, with A-Z in lower case.  Ties
-go to the smaller id.  Queries without terms, or whose terms occur nowhere,
-find nothing; null and empty documents are never found.
+An index is stored in shards of neighbouring documents, one row for each.  It
+lists every document's distinct terms and how often they occur.  When a shard
+is searched, its documents form blocks with the largest contribution of every
+term in every block.  For a query these maxima add up to a bound for each
+block; blocks are scored in the order of their bounds until the next bound is
+below the k-th best score found so far, so skipping never changes the result.
+Document frequencies and the mean length come from all documents, hence the
+scores of different shards are comparable and their best lists merge into the
+exact answer.
+
+Queries may be as many as the documents themselves.  They are taken in blocks
+of about ``QUERY_BYTES`` of text, and each block is sent to every shard, so
+neither documents nor queries are ever shuffled in copies: what is stored grows
+with the input alone.  The number of passes over the index is that of the query
+blocks; larger blocks need fewer passes and more memory.
+
+Terms are runs of characters other than ASCII white space, with A-Z in lower
+case.  Ties go to the smaller id.  Queries without terms, or whose terms occur
+nowhere, find nothing; null and empty documents are never found.  Rows without
+an id neither ask nor count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from lastmile.llm.chunk_table import byte_groups
+from lastmile.llm.stored import scratch_folder
+
 K1, B = 1.2, 0.75
-SHARD_DOCS = 8_000
-GROUP_QUERIES = 4_000
+SHARD_BYTES = 16 << 20
+QUERY_BYTES = 8 << 20
 BLOCK_DOCS = 32
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPACES = "[ \t-\r]+"
+# ``words`` and ``counts`` list the distinct terms of one document after the
+# other, ``distinct`` of them for each; ``found`` counts the documents by term.
+SHARD = (
+    "ids array<bigint>, lengths array<int>, distinct array<int>, words array<int>, counts array<int>,"
+    " terms array<string>, found array<int>"
+)
 FOUND = "query_id bigint, doc_id bigint, score double"
 
 
-def terms(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
-
-
-class ShardIndex:
-    """Postings of one shard, by block and, for the maxima, by term."""
-
-    def __init__(self, ids: list[int], texts: list[bytes | None], mean_length: float):
-        self.vocabulary: dict[bytes, int] = {}
-        order = np.argsort(np.array(ids, dtype=np.int64), kind="stable")
-        self.ids = np.array(ids, dtype=np.int64)[order]
-        words, weights, self.ends = [], [], [0]
-        for at in order:
-            found = terms(texts[at])
-            counts = Counter(found)
-            words += [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in counts]
-            tf = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
-            weights.append(tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(found) / mean_length)))
-            self.ends.append(len(words))
-        self.words, self.weights = np.array(words, dtype=np.int64), np.concatenate([*weights, np.empty(0)])
-        self.owner = np.repeat(np.arange(len(ids)), np.diff(self.ends))
-        self.blocks = -(-len(ids) // BLOCK_DOCS)
+def _shard(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    owner = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
+    coded = split.flatten().dictionary_encode()
+    del split
+    codes = coded.indices.to_numpy().astype(np.int64)
+    # White space at the ends of a text leaves an empty word.
+    blank = pc.index(coded.dictionary, "").as_py()
+    owner, codes = owner[codes != blank], codes[codes != blank]
+    size = max(1, len(coded.dictionary))
+    places, counts = np.unique(owner * size + codes, return_counts=True)
+    words = places % size
+    columns = {
+        "ids": ids.to_numpy(),
+        "lengths": np.bincount(owner, minlength=len(texts)).astype(np.int32),
+        "distinct": np.bincount(places // size, minlength=len(texts)).astype(np.int32),
+        "words": words.astype(np.int32),
+        "counts": counts.astype(np.int32),
+        "terms": coded.dictionary,
+        "found": np.bincount(words, minlength=len(coded.dictionary)).astype(np.int32),
+    }
+    return pa.RecordBatch.from_pydict({n: pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for n, c in columns.items()})
+
+
+def _shards(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in byte_groups(batch.column(1), size):
+            yield _shard(batch.column(0).slice(at, len(texts)), texts)
+            at += len(texts)
+
+
+class Shard:
+    """One shard of the index with its block maxima by term."""
+
+    def __init__(self, row: dict[str, pa.Array], mean_length: float):
+        self.ids, self.words, self.terms = row["ids"].to_numpy(), row["words"].to_numpy(), row["terms"]
+        distinct, tf = row["distinct"].to_numpy(), row["counts"].to_numpy().astype(np.float64)
+        norm = K1 * (1 - B + B * row["lengths"].to_numpy() / mean_length)
+        self.weights = tf * (K1 + 1) / (tf + np.repeat(norm, distinct))
+        self.ends = np.append(0, np.cumsum(distinct))
+        self.owner = np.repeat(np.arange(len(self.ids)), distinct)
+        self.blocks = -(-len(self.ids) // BLOCK_DOCS)
         # Largest weight by term and block, terms in order.
-        place = self.words * self.blocks + self.owner // BLOCK_DOCS
+        place = self.words.astype(np.int64) * self.blocks + self.owner // BLOCK_DOCS
         by_place = np.argsort(place, kind="stable")
         firsts = np.flatnonzero(np.diff(place[by_place], prepend=-1))
         self.largest = np.maximum.reduceat(self.weights[by_place], firsts) if len(firsts) else np.empty(0)
         places = place[by_place][firsts]
         self.block = places % max(1, self.blocks)
-        self.starts = np.searchsorted(places, np.arange(len(self.vocabulary) + 1) * self.blocks)
-        self.query = np.zeros(len(self.vocabulary))
-
-    def best(self, words: list[bytes], idf: list[float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents for weighted terms."""
-        known = [(self.vocabulary[w], x) for w, x in zip(words, idf) if w in self.vocabulary]
-        if not known:
-            return self.ids[:0], np.empty(0)
-        at, weight = np.array([w for w, _ in known]), np.array([x for _, x in known])
+        self.starts = np.searchsorted(places, np.arange(len(self.terms) + 1) * self.blocks)
+        self.query = np.zeros(len(self.terms))
+
+    def improve(
+        self, at: np.ndarray, weight: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The k best of the documents given, best first, and those of this shard
+        for weighted terms, given by their places in the shard."""
         sizes = self.starts[at + 1] - self.starts[at]
         rows = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
         bounds = np.bincount(self.block[rows], np.repeat(weight, sizes) * self.largest[rows], self.blocks)
         self.query[at] = weight
-        ids, scores = self.ids[:0], np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
             # A little slack, as sums in another order may differ at the end.
             if bounds[block] <= 0 or len(scores) == k and bounds[block] * (1 + 1e-9) < scores[-1]:
@@ -83,84 +122,103 @@ class ShardIndex:
             first, last = block * BLOCK_DOCS, min((block + 1) * BLOCK_DOCS, len(self.ids))
             part = slice(self.ends[first], self.ends[last])
             found = np.bincount(self.owner[part] - first, self.query[self.words[part]] * self.weights[part], last - first)
-            hit = found > 0
-            ids, scores = np.append(ids, self.ids[first:last][hit]), np.append(scores, found[hit])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
+            hit = found > 0 if len(scores) < k else found >= scores[-1]
+            if hit.any():
+                ids, scores = np.append(ids, self.ids[first:last][hit]), np.append(scores, found[hit])
+                top = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[top], scores[top]
         self.query[at] = 0
         return ids, scores
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """Number of documents with each ``term``; ``docs`` has one binary column."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: Counter = Counter()
-            for text in batch.column(0):
-                seen.update(set(terms(text.as_py())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["term", "n"]
-            )
-
-    return docs.mapInArrow(counted, "term binary, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-
-
-def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+@dataclass
+class QueryBlock:
+    """Queries with their weighted terms, each given by its place in ``terms``."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    terms: pa.Array
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> QueryBlock:
+        asked = rows["terms"].combine_chunks()
+        coded = asked.flatten().dictionary_encode()
+        ends = np.append(0, np.cumsum(asked.value_lengths().to_numpy()))
+        weights = rows["weights"].combine_chunks().flatten().to_numpy()
+        return cls(rows["query_id"].to_numpy(), ends, coded.indices.to_numpy(), weights, coded.dictionary)
+
+    def search(self, shards: Iterator[Shard], k: int) -> pa.RecordBatch:
+        """The k best documents of all the shards for each query."""
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(self.ids)
+        for shard in shards:
+            places = pc.fill_null(pc.index_in(self.terms, shard.terms), -1).to_numpy()
+            for query, (start, end) in enumerate(zip(self.ends, self.ends[1:])):
+                at = places[self.words[start:end]]
+                if (known := at >= 0).any():
+                    best[query] = shard.improve(at[known], self.weights[start:end][known], *best[query], k)
+        ids, scores = (np.concatenate([b[i] for b in best]) if best else np.empty(0) for i in (0, 1))
+        queries = np.repeat(self.ids, [len(b[0]) for b in best])
+        columns = [pa.array(queries, pa.int64()), pa.array(ids.astype(np.int64)), pa.array(scores)]
+        return pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
+
+
+def _weighted(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame:
+    """``query_id``, its ``terms`` and their ``weights``: rarity times frequency."""
+    term = F.explode(F.split(F.translate("text", UPPER, LOWER), SPACES)).alias("term")
+    times = queries.select("query_id", term).where("term != ''").groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("times"))
+    listed = index.select(F.inline(F.arrays_zip("terms", "found"))).groupBy("terms").agg(F.sum("found").alias("n"))
+    rarity = F.log(1 + (documents - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    asked = F.sort_array(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))))
+    found = times.join(listed, F.col("term") == F.col("terms")).groupBy("query_id").agg(asked.alias("asked"))
+    return found.select("query_id", F.col("asked.term").alias("terms"), F.col("asked.weight").alias("weights"))
+
+
+def top_documents(
+    docs: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+    query_bytes: int = QUERY_BYTES,
+) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` of the k best
     documents for every query.  Both tables have ``doc_id`` and ``text``."""
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    queries = queries.select(F.col(doc_id).alias("query_id"), F.col(text).cast("binary").alias("text"))
-
-    @F.arrow_udf("array<struct<term: binary, times: bigint>>")
-    def counts(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("term", pa.binary()), ("times", pa.int64())]))
-        return pa.array([[{"term": t, "times": n} for t, n in Counter(terms(x.as_py())).items()] for x in texts], kind)
-
-    @F.arrow_udf("bigint")
-    def length(texts: pa.Array) -> pa.Array:
-        return pa.array((len(terms(x.as_py())) for x in texts), pa.int64())
-
-    n, n_queries = docs.count(), queries.count()
-    mean_length = docs.agg(F.avg(length("text"))).first()[0] or 1.0
-    shards, groups = max(1, -(-n // SHARD_DOCS)), max(1, -(-n_queries // GROUP_QUERIES))
-    asked = queries.select("query_id", F.inline(counts("text")))
-    rarity = F.log(1 + (n - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = (
-        asked.join(document_frequencies(docs.select("text")), "term")
-        .groupBy("query_id")
-        .agg(F.collect_list(F.struct("term", (rarity * F.col("times")).alias("weight"))).alias("asked"))
-        # One text and one list of numbers take far less room than a list of
-        # pairs, and every shard gets a copy.
-        .select(
-            "query_id",
-            F.array_join(F.transform("asked", lambda a: a["term"].cast("string")), " ").alias("terms"),
-            F.col("asked.weight").alias("weights"),
-        )
-        .withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    )
-
-    def searched(docs: pa.Table, queries: pa.Table) -> pa.Table:
-        index = ShardIndex(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), mean_length)
-        found = [[], [], []]
-        for at in range(queries.num_rows):
-            row = queries.slice(at, 1)
-            ids, scores = index.best(row["terms"][0].as_py().encode().split(b" "), row["weights"][0].as_py(), k)
-            for column, values in zip(found, (np.repeat(row["query_id"].to_numpy(), len(ids)), ids, scores)):
-                column.append(values)
-        kinds = (np.int64, np.int64, np.float64)
-        columns = [pa.array(np.concatenate([*c, np.empty(0, t)]).astype(t)) for c, t in zip(found, kinds)]
-        return pa.table(columns, names=["query_id", "doc_id", "score"])
+    spark = docs.sparkSession
+    path = scratch_folder(spark, "search")
+    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).where("doc_id is not null")
+    queries = queries.select(F.col(doc_id).cast("bigint").alias("query_id"), F.coalesce(text, F.lit("")).alias("text"))
+    queries = queries.where("query_id is not null")
+
+    # One shard a file, so that tasks can share them out evenly.
+    docs.mapInArrow(partial(_shards, shard_bytes), SHARD).write.option("maxRecordsPerFile", 1).parquet(f"{path}/index")
+    index = spark.read.schema(SHARD).parquet(f"{path}/index")
+    lengths = index.select(F.size("ids").alias("n"), F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("terms"))
+    documents, terms = lengths.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
+    mean_length = max(1, terms) / max(1, documents)
+
+    size = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // query_bytes))
+    asked = _weighted(queries, index, documents).withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    asked.repartition("block").write.partitionBy("block").parquet(f"{path}/queries")
+    stored = spark.read.schema("query_id bigint, terms array<string>, weights array<double>, block bigint").parquet(f"{path}/queries")
+
+    for block in range(blocks):
+        sent = spark.sparkContext.broadcast(QueryBlock.of(stored.where(F.col("block") == block).drop("block").toArrow()))
+
+        def searched(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+            shards = (Shard({n: c.flatten() for n, c in zip(r.schema.names, r.columns)}, mean_length) for r in rows)
+            yield sent.value.search(shards, k)
+
+        index.mapInArrow(searched, FOUND).write.parquet(f"{path}/found/part={block}")
+        sent.destroy()
 
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
-        dealt.groupBy("shard", "group")
-        .cogroup(weighted.groupBy("shard", "group"))
-        .applyInArrow(searched, FOUND)
+        spark.read.schema(FOUND).parquet(f"{path}/found")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "doc_id", "score")

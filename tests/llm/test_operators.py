@@ -161,11 +161,12 @@ def test_sketches_estimate_containment(spark):
         assert abs(r["got"] - r["share"]) < 0.12
 
 
-def test_search_equals_scoring_every_document(docs, rows, nothing):
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2000, "query_bytes": 150_000}])
+def test_search_equals_scoring_every_document(docs, rows, nothing, sizes):
     texts = {r[0]: (r[1] or "").encode().lower().split() for r in rows}
     seen, mean = Counter(w for t in texts.values() for w in set(t)), sum(map(len, texts.values())) / len(texts)
     got: dict[int, list] = {}
-    for r in sorted(search.top_documents(docs, docs.where("doc_id % 2 = 0"), k=4).collect()):
+    for r in sorted(search.top_documents(docs, docs.where("doc_id % 2 = 0"), k=4, **sizes).collect()):
         got.setdefault(r["query_id"], []).append(r["score"])
     for query in (i for i in texts if i % 2 == 0 and texts[i]):
         scores = []
