@@ -4,8 +4,9 @@ An index is stored in shards of neighbouring documents, one row for each.  It
 lists every document's distinct terms and how often they occur.  When a shard
 is searched, its documents form blocks with the largest contribution of every
 term in every block.  For a query these maxima add up to a bound for each
-block; blocks are scored in the order of their bounds until the next bound is
-below the k-th best score found so far, so skipping never changes the result.
+block.  The blocks with the highest bounds are scored first; of all others, only
+those whose bound reaches the k-th best score found so far, so skipping never
+changes the result.
 Document frequencies and the mean length come from all documents, hence the
 scores of different shards are comparable and their best lists merge into the
 exact answer.
@@ -42,6 +43,8 @@ K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20
 QUERY_BYTES = 8 << 20
 BLOCK_DOCS = 32
+# Blocks that are scored before the others of a shard.
+FIRST_BLOCKS = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACES = "[ \t-\r]+"
 # ``words`` and ``counts`` list the distinct terms of one document after the
@@ -86,51 +89,59 @@ def _shards(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 class Shard:
-    """One shard of the index with its block maxima by term."""
+    """One shard as an inverted index: postings by term and block of documents,
+    with the largest weight of each such group."""
 
     def __init__(self, row: dict[str, pa.Array], mean_length: float):
-        self.ids, self.words, self.terms = row["ids"].to_numpy(), row["words"].to_numpy(), row["terms"]
+        self.ids, self.terms = row["ids"].to_numpy(), row["terms"]
         distinct, tf = row["distinct"].to_numpy(), row["counts"].to_numpy().astype(np.float64)
         norm = K1 * (1 - B + B * row["lengths"].to_numpy() / mean_length)
-        self.weights = tf * (K1 + 1) / (tf + np.repeat(norm, distinct))
-        self.ends = np.append(0, np.cumsum(distinct))
-        self.owner = np.repeat(np.arange(len(self.ids)), distinct)
-        self.blocks = -(-len(self.ids) // BLOCK_DOCS)
-        # Largest weight by term and block, terms in order.
-        place = self.words.astype(np.int64) * self.blocks + self.owner // BLOCK_DOCS
-        by_place = np.argsort(place, kind="stable")
-        firsts = np.flatnonzero(np.diff(place[by_place], prepend=-1))
-        self.largest = np.maximum.reduceat(self.weights[by_place], firsts) if len(firsts) else np.empty(0)
-        places = place[by_place][firsts]
-        self.block = places % max(1, self.blocks)
-        self.starts = np.searchsorted(places, np.arange(len(self.terms) + 1) * self.blocks)
-        self.query = np.zeros(len(self.terms))
+        weights = tf * (K1 + 1) / (tf + np.repeat(norm, distinct))
+        owner = np.repeat(np.arange(len(self.ids)), distinct)
+        self.blocks = max(1, -(-len(self.ids) // BLOCK_DOCS))
+        place = row["words"].to_numpy().astype(np.int64) * self.blocks + owner // BLOCK_DOCS
+        order = np.argsort(place, kind="stable")
+        self.owner, self.weights, place = owner[order], weights[order], place[order]
+        firsts = np.flatnonzero(np.diff(place, prepend=-1))
+        self.largest = np.maximum.reduceat(self.weights, firsts) if len(firsts) else np.empty(0)
+        self.block = place[firsts] % self.blocks
+        self.first = np.append(firsts, len(place))
+        self.starts = np.searchsorted(place[firsts], np.arange(len(self.terms) + 1) * self.blocks)
 
     def improve(
         self, at: np.ndarray, weight: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The k best of the documents given, best first, and those of this shard
         for weighted terms, given by their places in the shard."""
-        sizes = self.starts[at + 1] - self.starts[at]
-        rows = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
-        bounds = np.bincount(self.block[rows], np.repeat(weight, sizes) * self.largest[rows], self.blocks)
-        self.query[at] = weight
-        for block in np.argsort(-bounds, kind="stable"):
+        groups, weight = ranges(self.starts[at], self.starts[at + 1]), np.repeat(weight, self.starts[at + 1] - self.starts[at])
+        block = self.block[groups]
+        bounds = np.bincount(block, weight * self.largest[groups], self.blocks)
+        # The most promising blocks set the score that all others must reach.
+        promising = np.zeros(self.blocks, dtype=bool)
+        promising[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        for some in (promising, ~promising):
+            least = scores[-1] if len(scores) == k else 0.0
             # A little slack, as sums in another order may differ at the end.
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] * (1 + 1e-9) < scores[-1]:
-                break
-            first, last = block * BLOCK_DOCS, min((block + 1) * BLOCK_DOCS, len(self.ids))
-            part = slice(self.ends[first], self.ends[last])
-            found = np.bincount(self.owner[part] - first, self.query[self.words[part]] * self.weights[part], last - first)
-            hit = found > 0 if len(scores) < k else found >= scores[-1]
-            if hit.any():
-                ids, scores = np.append(ids, self.ids[first:last][hit]), np.append(scores, found[hit])
-                top = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[top], scores[top]
-        self.query[at] = 0
+            chosen = (some & (bounds * (1 + 1e-9) >= least))[block]
+            part = groups[chosen]
+            start, end = self.first[part], self.first[part + 1]
+            postings = ranges(start, end)
+            found = np.bincount(self.owner[postings], np.repeat(weight[chosen], end - start) * self.weights[postings], len(self.ids))
+            hit = np.flatnonzero((found > 0) & (found >= least))
+            if len(hit) > k:
+                hit = hit[found[hit] >= np.partition(found[hit], -k)[-k]]
+            ids, scores = np.append(ids, self.ids[hit]), np.append(scores, found[hit])
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
         return ids, scores
 
 
+def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    sizes = end - start
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+
+
 @dataclass
 class QueryBlock:
     """Queries with their weighted terms, each given by its place in ``terms``."""
