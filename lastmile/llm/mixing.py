@@ -35,7 +35,7 @@ BLOCK_WORDS = 64
 # Slots of one source in one shard are generated in runs of this length.
 RUN_SLOTS = 65_536
 # Texts that are Python objects at a time.
-ROWS_AT_ONCE = 100
+ROWS_AT_ONCE = 500
 # A word with the white space after it.
 WORD = re.compile(r"(?:^[ \t-\r]*)?[^ \t-\r]+[ \t-\r]*")
 
@@ -228,29 +228,27 @@ class Mixture:
         return mixed.withColumn(text, F.explode(cut_words(F.col(text), F.col("__spans")))).select(*docs.columns)
 
 
-def cut(text: str, wanted: list[dict]) -> list[str]:
-    """The wanted spans of words of a text, adjacent ones as one piece."""
-    words = WORD.findall(text)
-    if sum(s["n_words"] for s in wanted) >= len(words):
-        return [text]
-    runs: list[list[int]] = []
-    for s in wanted:
-        first, end = s["first_word"], s["first_word"] + s["n_words"]
-        if runs and runs[-1][1] == first:
-            runs[-1][1] = end
-        else:
-            runs.append([first, end])
-    return ["".join(words[first:end]) for first, end in runs if first < len(words)]
-
-
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def cut_words(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def cut_words(text: pa.Array, spans: pa.Array) -> pa.Array:
     """The given spans of words of each text, adjacent ones as one piece, with
     the white space after each word; the first word brings the white space
     before it."""
-    for text, spans in batches:
-        for at in range(0, len(text), ROWS_AT_ONCE):
-            some = zip(text.slice(at, ROWS_AT_ONCE), spans.slice(at, ROWS_AT_ONCE))
-            yield pa.array([cut(t.as_py() or "", s.as_py()) for t, s in some], pa.list_(pa.string()))
-        # Spark keeps its Python workers, and they would keep this memory.
-        pa.default_memory_pool().release_unused()
+
+    def cut(value: str, wanted: list[dict]) -> list[str]:
+        words = WORD.findall(value)
+        if sum(s["n_words"] for s in wanted) >= len(words):
+            return [value]
+        runs: list[list[int]] = []
+        for s in wanted:
+            first, end = s["first_word"], s["first_word"] + s["n_words"]
+            if runs and runs[-1][1] == first:
+                runs[-1][1] = end
+            else:
+                runs.append([first, end])
+        return ["".join(words[first:end]) for first, end in runs if first < len(words)]
+
+    kind, done = pa.list_(pa.string()), []
+    for at in range(0, len(text), ROWS_AT_ONCE):
+        some = zip(*(c.slice(at, ROWS_AT_ONCE).to_pylist() for c in (text, spans)))
+        done.append(pa.array([cut(t or "", s) for t, s in some], kind))
+    return pa.concat_arrays(done) if done else pa.array([], kind)

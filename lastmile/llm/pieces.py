@@ -65,8 +65,6 @@ def _encoded(batches: Iterator[pa.Array], model: str, ends: bool) -> Iterator[pa
     for texts in batches:
         for part in byte_groups(texts):
             yield id_lists([first + ids + last for group in groups(part) for ids in table.ids(group)])
-        # Spark keeps its Python workers, and they would keep this memory.
-        pa.default_memory_pool().release_unused()
 
 
 def _decoded(lists: pa.Array, model: str) -> pa.Array:
