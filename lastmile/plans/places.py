@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.functions import fold_accents
+from lastmile.operators.checkpoints import kept
 from lastmile.operators.components import connected_components
 from lastmile.operators.measures import count_rows, total
 from lastmile.plans.sql_parts import SILVER_TRIPS_CTE
@@ -33,13 +34,17 @@ def spelling_links(streets: DataFrame) -> DataFrame:
     left = F.when(F.col("at") == 0, F.col("calle")).otherwise(
         F.concat(F.expr("left(calle, at - 1)"), F.expr("substring(calle, at + 1)"))
     )
-    spelled = known.select("localidad", "numbers", "at", "node", left.alias("rest"))
-    group = ["localidad", "numbers", "rest"]
-    first = F.min("node").over(Window.partitionBy(*group, "at"))
-    changed = spelled.where("at > 0").select(F.col("node").alias("a"), first.alias("b"))
-    whole = F.min(F.when(F.col("at") == 0, F.col("node"))).over(Window.partitionBy(*group))
-    missing = spelled.select(F.col("node").alias("a"), whole.alias("b"))
-    return changed.unionByName(missing).where("a != b").distinct()
+    # 96 bits of hashes stand for the texts, which would take several times the
+    # room of the table itself.
+    spelled = known.withColumn("rest", left).select(
+        F.xxhash64("localidad", "numbers", "rest").alias("key"), F.hash("localidad", "numbers", "rest").alias("check"), "at", "node"
+    )
+    # Both windows find their rows together after this one shuffle.
+    together = spelled.repartition("key", "check")
+    changed = F.when(F.col("at") > 0, F.min("node").over(Window.partitionBy("key", "check", "at")))
+    whole = F.min(F.when(F.col("at") == 0, F.col("node"))).over(Window.partitionBy("key", "check"))
+    met = together.withColumn("changed", changed).withColumn("whole", whole)
+    return met.select(F.col("node").alias("a"), F.explode(F.array("changed", "whole")).alias("b")).where("a != b").distinct()
 
 
 def same_place_addresses(trips: DataFrame) -> DataFrame:
@@ -55,7 +60,9 @@ def same_place_addresses(trips: DataFrame) -> DataFrame:
     ).where("localidad != '' and calle != ''")
     streets = addresses.groupBy("localidad", "calle").agg(
         count_rows().alias("viajes"), total("flag_no_entregado").alias("no_entregados")
-    ).withColumn("node", F.concat_ws("|", "localidad", "calle"))
+    )
+    # Stored, so that every street keeps its number.
+    streets = kept(streets.withColumn("node", F.monotonically_increasing_id()))
     places = connected_components(spelling_links(streets)).toDF("node", "root")
     rooted = streets.join(places, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # A place has few spellings, so these groups are small.

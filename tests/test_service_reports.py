@@ -100,6 +100,14 @@ def test_spellings_of_one_place(spark):
     }
 
 
+def test_streets_are_linked_without_shuffling_their_texts(spark):
+    streets = spark.createDataFrame([("rios", "nunoa 12", 1), ("rios", "nunoas 12", 2), ("otra", "nunoa 12", 3)], "localidad string, calle string, node bigint")
+    links = places.spelling_links(streets)
+    assert {frozenset(r) for r in links.collect()} == {frozenset((1, 2))}
+    exchanges = [line for line in links._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("localidad" in e or "rest" in e for e in exchanges)
+
+
 def test_fleet_estimates_are_close_to_exact_counts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     got = jobs.active_fleet_trailing_days(spark, folder).collect()
