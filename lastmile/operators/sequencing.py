@@ -40,7 +40,11 @@ def file_ranks(df: DataFrame, file_col: str = "archivo") -> DataFrame:
 def with_row_seq(
     df: DataFrame, file_col: str = "archivo", row_col: str = "fila", name: str = "row_seq"
 ) -> DataFrame:
-    """Add ``row_seq`` (bigint) computed from the file rank and sheet row."""
-    ranked = df.join(file_ranks(df, file_col), on=file_col, how="left")
+    """Add ``row_seq`` (bigint) computed from the file rank and sheet row.
+
+    The ranks are broadcast, however many rows the sheets have: one short row
+    for each workbook goes to the sheet rows, which stay where they are.
+    """
+    ranked = df.join(F.broadcast(file_ranks(df, file_col)), on=file_col, how="left")
     seq = F.col("_file_rank") * F.lit(FILE_RANK_SHIFT) + F.col(row_col).cast("bigint")
     return ranked.select(*[F.col(f"`{c}`") for c in df.columns], seq.cast("bigint").alias(name))

@@ -38,3 +38,20 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     read_schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "Direccion" not in read_schema and "Comentarionoentrega" not in read_schema
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Spark plans as for tables too large to be broadcast by their size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_sheets_are_not_moved_to_order_their_rows(spark, small_dir, large_tables):
+    plan = plan_of(jobs.bronze_trips_from(spark, small_dir).select("row_seq", "Suborden"))
+    assert "BroadcastHashJoin [archivo" in plan
+    # Only the distinct workbook names and their ranges are joined by a shuffle.
+    ranks = plan.index("BroadcastExchange")
+    assert "SortMergeJoin" not in plan[:ranks]
