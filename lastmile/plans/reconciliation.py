@@ -72,8 +72,11 @@ def returns_without_trip(bronze_returns: DataFrame, bronze_trips: DataFrame) ->
 
 
 def workbook_cutoffs(deliveries: DataFrame) -> DataFrame:
-    """One cut-off per delivered workbook (its latest, if deliveries differ)."""
-    return deliveries.groupBy(schemas.FILE_COLUMN).agg(F.max("fecha_corte").alias("_corte"))
+    """One cut-off per delivered workbook (its latest, if deliveries differ).
+
+    It is broadcast when joined, so that sheet rows are not moved for it.
+    """
+    return F.broadcast(deliveries.groupBy(schemas.FILE_COLUMN).agg(F.max("fecha_corte").alias("_corte")))
 
 
 def status_changes_between_sheets(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
