@@ -55,3 +55,8 @@ def test_large_sheets_are_not_moved_to_order_their_rows(spark, small_dir, large_
     # Only the distinct workbook names and their ranges are joined by a shuffle.
     ranks = plan.index("BroadcastExchange")
     assert "SortMergeJoin" not in plan[:ranks]
+
+
+def test_large_sheets_are_cleaned_without_moving_their_rows(spark, small_dir, large_tables):
+    plan = plan_of(jobs.silver_trips_from(spark, small_dir))
+    assert "SortMergeJoin" not in plan[: plan.index("BroadcastExchange")]
