@@ -42,9 +42,10 @@ def _write_partition(df: DataFrame, path: str) -> None:
 
 
 def latest_delivery_per_workbook(log: DataFrame) -> DataFrame:
-    """(archivo, carga_id) of the last applied delivery of each workbook."""
+    """(archivo, carga_id) of the last applied delivery of each workbook,
+    broadcast when joined."""
     last = F.max(F.struct(*[F.col(c) for c in ARRIVAL]))
-    return log.groupBy(schemas.FILE_COLUMN).agg(last["carga_id"].alias("carga_id"))
+    return F.broadcast(log.groupBy(schemas.FILE_COLUMN).agg(last["carga_id"].alias("carga_id")))
 
 
 class DeliveryBatches:
@@ -235,7 +236,7 @@ class TripStateMerger:
 
         def apply(batch: DataFrame, number: int) -> None:
             names = batch.select(F.col("archivo").alias("_archivo"))
-            rows = trip_rows.join(names, "_archivo", "left_semi")
+            rows = trip_rows.join(F.broadcast(names), "_archivo", "left_semi")
             _write_partition(workbook_versions(rows).withColumn("lote", F.lit(number)), self.path)
 
         return self.batches.run(deliveries, batch_size, apply, max_batches)
