@@ -87,20 +87,12 @@ def additive_with_distincts(
     additive: Mapping[str, Column],
     distinct: Mapping[str, str],
 ) -> DataFrame:
-    """Sum-mergeable measures and exact distinct counts per key, in two levels.
-
-    Counting several columns distinct in one aggregation makes Spark copy
-    every row once per column (``Expand``) before aggregating.  Here rows are
-    first grouped by the keys plus every distinct-counted column, with the
-    additive measures (counts and sums) partially aggregated map-side; the
-    second level sums those parts and counts distinct values over the
-    reduced rows only.  Rows with null keys must be removed by the caller.
+    """Sums, counts and exact distinct counts per key.
+
+    Every task first reduces its rows to one for each key and one for each
+    distinct value of a key, and only those are shuffled.  Combinations of the
+    values are never formed: there may be almost as many as rows.  Rows with
+    null keys must be removed by the caller.
     """
-    keys = list(keys)
-    cols = list(dict.fromkeys(distinct.values()))
-    fine = df.groupBy(*keys, *cols).agg(*[m.alias(n) for n, m in additive.items()])
-    merged = [F.sum(n).alias(n) for n in additive]
     counted = [F.count_distinct(c).alias(n) for n, c in distinct.items()]
-    if keys:
-        return fine.groupBy(*keys).agg(*merged, *counted)
-    return fine.agg(*merged, *counted)
+    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in additive.items()], *counted)

@@ -177,30 +177,29 @@ def kpi_by_vehicle(trips: DataFrame, run_ts: str) -> DataFrame:
     """Scorecard per plate, exact sheet text (table ``gold_kpi_por_patente``).
 
     Clients and regions served are listed in first-seen order.  Trips are
-    first reduced to one row per (plate, client, region, route) with
-    additive parts and the first row_seq (a partial aggregate, so a hot
-    plate is combined inside each task), then to one row per distinct client,
-    region and route of a plate.  The lists hold only distinct clients and
-    regions, routes are counted, and the trips are scanned once.
+    first reduced to one row per distinct client, region and route of a plate,
+    with additive parts and the first row_seq (a partial aggregate, so a hot
+    plate is combined inside each task, and few rows are shuffled).  The lists
+    hold only distinct clients and regions, routes are counted, and the trips
+    are scanned once.
     """
-    fine = trips.where(F.col("patente").isNotNull()).groupBy("patente", "commerce", "region", "id_ruta").agg(
-        count_present("suborden").alias("_subs"),
-        total("entrega_on_time").alias("_on_time"),
-        count_rows().alias("_rows"),
-        F.sum("dias_retraso").alias("_delay_sum"),
-        F.count("dias_retraso").alias("_delay_n"),
-        total("flag_no_entregado").alias("_undelivered"),
-        F.min("row_seq").alias("_first"),
-    )
-    parts = ["_subs", "_on_time", "_rows", "_delay_sum", "_delay_n", "_undelivered"]
+    measures = {
+        "_subs": count_present("suborden"),
+        "_on_time": total("entrega_on_time"),
+        "_rows": count_rows(),
+        "_delay_sum": F.sum("dias_retraso"),
+        "_delay_n": F.count("dias_retraso"),
+        "_undelivered": total("flag_no_entregado"),
+    }
     kinds = ["commerce", "region", "id_ruta"]
-    # Every combination counts once towards each of its three values; its
-    # additive parts go with the client.
+    # Every trip counts once towards each of its three values; the additive
+    # parts are taken from the clients.
     entry = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in kinds]))
     seen = (
-        fine.select("patente", "_first", *parts, entry.alias("_e"))
+        trips.where(F.col("patente").isNotNull())
+        .select("patente", "row_seq", "suborden", "entrega_on_time", "dias_retraso", "flag_no_entregado", entry.alias("_e"))
         .groupBy("patente", F.col("_e.kind").alias("kind"), F.col("_e.value").alias("value"))
-        .agg(F.min("_first").alias("_first"), *[F.sum(p).alias(p) for p in parts])
+        .agg(F.min("row_seq").alias("_first"), *[m.alias(n) for n, m in measures.items()])
     )
     summed = lambda p: F.sum(F.when(F.col("kind") == "commerce", F.col(p)))
     per_plate = seen.groupBy("patente").agg(

@@ -57,7 +57,8 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table."""
         version = f"{self.path(name)}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").format("parquet").option("path", version).saveAsTable(self.qualified(name))
+        writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd").option("path", version)
+        writer.saveAsTable(self.qualified(name))
         return self.spark.read.parquet(version)
 
     def read(self, name: str) -> DataFrame:

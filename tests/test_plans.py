@@ -60,3 +60,9 @@ def test_large_sheets_are_not_moved_to_order_their_rows(spark, small_dir, large_
 def test_large_sheets_are_cleaned_without_moving_their_rows(spark, small_dir, large_tables):
     plan = plan_of(jobs.silver_trips_from(spark, small_dir))
     assert "SortMergeJoin" not in plan[: plan.index("BroadcastExchange")]
+
+
+def test_distinct_counts_do_not_group_by_combinations(spark, small_dir):
+    plan = plan_of(jobs.kpi_by_client(spark, small_dir))
+    groups = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert groups and not any("id_ruta" in g.split("functions=")[0] and "patente" in g.split("functions=")[0] and "gid" not in g for g in groups)
