@@ -2,11 +2,14 @@
 
 An index is stored in shards of neighbouring documents, one row for each.  It
 lists every document's distinct terms and how often they occur.  When a shard
-is searched, its documents form blocks with the largest contribution of every
-term in every block.  For a query these maxima add up to a bound for each
-block.  The blocks with the highest bounds are scored first; of all others, only
-those whose bound reaches the k-th best score found so far, so skipping never
-changes the result.
+is searched, its documents form blocks.  The most common terms, which would have
+the longest postings, have the largest contribution to every block instead; all
+other terms are looked up in their postings.  Together they give a bound for each
+query and block.  The blocks with the highest bounds are scored first; of all
+others, only those whose bound reaches the k-th best score found so far, so
+skipping never changes the result.  Many queries are taken at a time: bounds and
+scores from common terms are then products of small tables.  These are rough, and
+whatever may be among the best is scored exactly afterwards.
 Document frequencies and the mean length come from all documents, hence the
 scores of different shards are comparable and their best lists merge into the
 exact answer.
@@ -41,10 +44,20 @@ from lastmile.llm.stored import scratch_folder
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20
-QUERY_BYTES = 8 << 20
-BLOCK_DOCS = 32
+QUERY_BYTES = 32 << 20
+# Documents of a block; shards of very many documents have larger blocks.
+BLOCK_DOCS, MOST_BLOCKS = 64, 256
 # Blocks that are scored before the others of a shard.
 FIRST_BLOCKS = 8
+# Terms of a shard that have a column instead of postings.
+COMMON_TERMS = 512
+# Numbers in a table of documents by common terms, and in one of queries by documents.
+CELLS = 1 << 22
+ASKED_CELLS = 1 << 19
+# Documents whose exact scores are computed at a time.
+EXACT_ROWS = 4096
+# Rough scores are sums of single-precision numbers and differ by less than this share.
+SLACK = 1e-4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SPACES = "[ \t-\r]+"
 # ``words`` and ``counts`` list the distinct terms of one document after the
@@ -89,51 +102,101 @@ def _shards(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 class Shard:
-    """One shard as an inverted index: postings by term and block of documents,
-    with the largest weight of each such group."""
+    """One shard as an inverted index.
+
+    The most common terms have a column each, with the weight in every document
+    and the largest one in every block; all other terms have a list of postings."""
 
     def __init__(self, row: dict[str, pa.Array], mean_length: float):
         self.ids, self.terms = row["ids"].to_numpy(), row["terms"]
-        distinct, tf = row["distinct"].to_numpy(), row["counts"].to_numpy().astype(np.float64)
+        distinct, tf, found = row["distinct"].to_numpy(), row["counts"].to_numpy().astype(np.float64), row["found"].to_numpy()
         norm = K1 * (1 - B + B * row["lengths"].to_numpy() / mean_length)
         weights = tf * (K1 + 1) / (tf + np.repeat(norm, distinct))
-        owner = np.repeat(np.arange(len(self.ids)), distinct)
-        self.blocks = max(1, -(-len(self.ids) // BLOCK_DOCS))
-        place = row["words"].to_numpy().astype(np.int64) * self.blocks + owner // BLOCK_DOCS
-        order = np.argsort(place, kind="stable")
-        self.owner, self.weights, place = owner[order], weights[order], place[order]
-        firsts = np.flatnonzero(np.diff(place, prepend=-1))
-        self.largest = np.maximum.reduceat(self.weights, firsts) if len(firsts) else np.empty(0)
-        self.block = place[firsts] % self.blocks
-        self.first = np.append(firsts, len(place))
-        self.starts = np.searchsorted(place[firsts], np.arange(len(self.terms) + 1) * self.blocks)
-
-    def improve(
-        self, at: np.ndarray, weight: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The k best of the documents given, best first, and those of this shard
-        for weighted terms, given by their places in the shard."""
-        groups, weight = ranges(self.starts[at], self.starts[at + 1]), np.repeat(weight, self.starts[at + 1] - self.starts[at])
-        block = self.block[groups]
-        bounds = np.bincount(block, weight * self.largest[groups], self.blocks)
+        owner, words = np.repeat(np.arange(len(self.ids)), distinct), row["words"].to_numpy()
+
+        size = max(BLOCK_DOCS, -(-len(self.ids) // MOST_BLOCKS))
+        self.blocks = -(-len(self.ids) // size)
+        self.places = self.blocks * size
+        common = np.argsort(-found, kind="stable")[: min(COMMON_TERMS, CELLS // self.places)]
+        self.column = np.full(len(found), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[words]
+        listed = column < 0
+        self.common = np.zeros((self.places, len(common)))
+        self.common[owner[~listed], column[~listed]] = weights[~listed]
+        self.rough = self.common.astype(np.float32).reshape(self.blocks, size, len(common))
+        self.largest = self.rough.max(axis=1)
+
+        order = np.argsort(words[listed], kind="stable")
+        self.owner, self.weights = owner[listed][order], weights[listed][order]
+        self.first = np.append(0, np.cumsum(np.where(self.column < 0, found, 0)))
+
+    def find(
+        self, query: np.ndarray, at: np.ndarray, weight: np.ndarray, least: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of all documents that may be among the k best.
+
+        The queries are numbered from 0, each with the score that it asks for in
+        ``least``; their terms are given by their places in the shard."""
+        column = self.column[at]
+        listed = column < 0
+        asked = np.zeros((len(least), self.common.shape[1]))
+        asked[query[~listed], column[~listed]] = weight[~listed]
+        start, end = self.first[at[listed]], self.first[at[listed] + 1]
+        postings = ranges(start, end)
+        cells = np.repeat(query[listed] * self.places, end - start) + self.owner[postings]
+        parts = rounded(np.repeat(weight[listed], end - start), self.weights[postings])
+        # Without any posting the sums would be whole numbers.
+        sums = np.bincount(cells, parts, len(least) * self.places).astype(np.float64, copy=False)
+        rest = sums.reshape(len(least), self.blocks, -1)
+
+        rough = asked.astype(np.float32)
+        least = least.copy()
+        bounds = rough @ self.largest.T + rest.max(axis=2)
         # The most promising blocks set the score that all others must reach.
-        promising = np.zeros(self.blocks, dtype=bool)
-        promising[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        first = np.argsort(-bounds, axis=1)[:, :FIRST_BLOCKS]
+        promising = np.zeros(bounds.shape, dtype=bool)
+        np.put_along_axis(promising, first, True, axis=1)
+        scores = np.zeros(rest.shape, dtype=np.float32)
         for some in (promising, ~promising):
-            least = scores[-1] if len(scores) == k else 0.0
-            # A little slack, as sums in another order may differ at the end.
-            chosen = (some & (bounds * (1 + 1e-9) >= least))[block]
-            part = groups[chosen]
-            start, end = self.first[part], self.first[part + 1]
-            postings = ranges(start, end)
-            found = np.bincount(self.owner[postings], np.repeat(weight[chosen], end - start) * self.weights[postings], len(self.ids))
-            hit = np.flatnonzero((found > 0) & (found >= least))
-            if len(hit) > k:
-                hit = hit[found[hit] >= np.partition(found[hit], -k)[-k]]
-            ids, scores = np.append(ids, self.ids[hit]), np.append(scores, found[hit])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-        return ids, scores
+            reached = some & (bounds * (1 + SLACK) >= least[:, None])
+            for block in np.flatnonzero(reached.any(axis=0)):
+                those = np.flatnonzero(reached[:, block])
+                scores[those, block] = rough[those] @ self.rough[block].T + rest[those, block]
+            if some is promising:
+                best = np.take_along_axis(scores, first[:, :, None], axis=1).reshape(len(least), -1)
+                if k <= best.shape[1]:
+                    least = np.maximum(least, np.partition(best, -k, axis=1)[:, -k])
+
+        scores, rest = scores.reshape(len(least), -1), rest.reshape(len(least), -1)
+        query, place = np.nonzero((scores > 0) & (scores * (1 + SLACK) >= least[:, None]))
+        found = scores[query, place]
+        order, rank = ranked(query, -found)
+        last = order[rank == k - 1]
+        least[query[last]] = np.maximum(least[query[last]], found[last])
+        near = found * (1 + SLACK) >= least[query]
+        query, place = query[near], place[near]
+        exact = rest[query, place]
+        for i in range(0, len(query), EXACT_ROWS):
+            part = slice(i, i + EXACT_ROWS)
+            exact[part] += rounded(asked[query[part]], self.common[place[part]]).sum(axis=1)
+        return query, self.ids[place], exact
+
+
+def rounded(weights: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Products as multiples of a small power of two, in place of ``weights``: their
+    sum is the same in any order, so equal texts have equal scores in all shards."""
+    weights *= others
+    weights *= 2.0**32
+    np.rint(weights, out=weights)
+    weights *= 2.0**-32
+    return weights
+
+
+def ranked(query: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by query and keys, and every row's place within its query, from 0."""
+    order = np.lexsort((*reversed(keys), query))
+    return order, np.arange(len(order)) - np.searchsorted(query[order], query[order])
 
 
 def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -162,16 +225,23 @@ class QueryBlock:
 
     def search(self, shards: Iterator[Shard], k: int) -> pa.RecordBatch:
         """The k best documents of all the shards for each query."""
-        best = [(np.empty(0, np.int64), np.empty(0))] * len(self.ids)
+        asks = np.repeat(np.arange(len(self.ids)), np.diff(self.ends))
+        query, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        least = np.zeros(len(self.ids))
         for shard in shards:
-            places = pc.fill_null(pc.index_in(self.terms, shard.terms), -1).to_numpy()
-            for query, (start, end) in enumerate(zip(self.ends, self.ends[1:])):
-                at = places[self.words[start:end]]
-                if (known := at >= 0).any():
-                    best[query] = shard.improve(at[known], self.weights[start:end][known], *best[query], k)
-        ids, scores = (np.concatenate([b[i] for b in best]) if best else np.empty(0) for i in (0, 1))
-        queries = np.repeat(self.ids, [len(b[0]) for b in best])
-        columns = [pa.array(queries, pa.int64()), pa.array(ids.astype(np.int64)), pa.array(scores)]
+            at = pc.fill_null(pc.index_in(self.terms, shard.terms), -1).to_numpy()[self.words]
+            step = max(1, ASKED_CELLS // shard.places)
+            for first in range(0, len(self.ids), step):
+                part = slice(self.ends[first], self.ends[min(first + step, len(self.ids))])
+                known = at[part] >= 0
+                found = shard.find(asks[part][known] - first, at[part][known], self.weights[part][known], least[first : first + step], k)
+                query, ids, scores = (np.append(*both) for both in zip((query, ids, scores), (found[0] + first, *found[1:])))
+            order, rank = ranked(query, -scores, ids)
+            best = order[rank < k]
+            query, ids, scores = query[best], ids[best], scores[best]
+            last = rank[rank < k] == k - 1
+            least[query[last]] = scores[last]
+        columns = [pa.array(self.ids[query], pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())]
         return pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
 
 

@@ -181,6 +181,15 @@ def test_search_equals_scoring_every_document(docs, rows, nothing, sizes):
     assert search.top_documents(nothing, nothing).count() == 0
 
 
+def test_search_ranks_equal_texts_by_id_across_shards(spark):
+    same = sentence(0, EN, 60)
+    made_up = [(i, same if i % 3 == 0 else sentence(i, EN + " " + ES, 60)) for i in range(90)]
+    table = spark.createDataFrame(made_up, "doc_id bigint, text string")
+    found = search.top_documents(table, table.where("doc_id = 30"), k=8, shard_bytes=1500).orderBy("rank").collect()
+    assert [r["doc_id"] for r in found] == list(range(0, 24, 3))
+    assert len({r["score"] for r in found}) == 1
+
+
 def test_language_is_found_on_other_texts(spark, docs, nothing):
     network = language_id.fit(docs)
     other = [(sentence(500 + i, words, 20), lang) for i in range(10) for words, lang in ((EN, "en"), (ES, "es"))]
