@@ -16,9 +16,11 @@ exact answer.
 
 Queries may be as many as the documents themselves.  They are taken in blocks
 of about ``QUERY_BYTES`` of text, and each block is sent to every shard, so
-neither documents nor queries are ever shuffled in copies: what is stored grows
-with the input alone.  The number of passes over the index is that of the query
-blocks; larger blocks need fewer passes and more memory.
+neither documents nor queries are ever shuffled in copies.  A pass over the index
+has one task for each core, which searches its shards one after the other and
+returns only the k best of them all, so what is stored grows with the input alone,
+not with the number of shards.  There are as many passes as query blocks; larger
+blocks need fewer passes and more memory.
 
 Terms are runs of characters other than ASCII white space, with A-Z in lower
 case.  Ties go to the smaller id.  Queries without terms, or whose terms occur
@@ -29,13 +31,14 @@ an id neither ask nor count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -241,6 +244,8 @@ class QueryBlock:
             query, ids, scores = query[best], ids[best], scores[best]
             last = rank[rank < k] == k - 1
             least[query[last]] = scores[last]
+            # Its memory is free before the next one is built.
+            del shard
         columns = [pa.array(self.ids[query], pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())]
         return pa.RecordBatch.from_arrays(columns, ["query_id", "doc_id", "score"])
 
@@ -256,6 +261,18 @@ def _weighted(queries: DataFrame, index: DataFrame, documents: int) -> DataFrame
     return found.select("query_id", F.col("asked.term").alias("terms"), F.col("asked.weight").alias("weights"))
 
 
+@contextmanager
+def _single_rows(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python one at a time: a shard is as large as many usual rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def top_documents(
     docs: DataFrame,
     queries: DataFrame,
@@ -286,6 +303,7 @@ def top_documents(
     asked.repartition("block").write.partitionBy("block").parquet(f"{path}/queries")
     stored = spark.read.schema("query_id bigint, terms array<string>, weights array<double>, block bigint").parquet(f"{path}/queries")
 
+    tasks = spark.sparkContext.defaultParallelism
     for block in range(blocks):
         sent = spark.sparkContext.broadcast(QueryBlock.of(stored.where(F.col("block") == block).drop("block").toArrow()))
 
@@ -294,7 +312,8 @@ def top_documents(
             shards = (Shard({n: c.flatten() for n, c in zip(r.schema.names, r.columns)}, mean_length) for r in rows)
             yield sent.value.search(shards, k)
 
-        index.mapInArrow(searched, FOUND).write.parquet(f"{path}/found/part={block}")
+        with _single_rows(spark):
+            index.coalesce(tasks).mapInArrow(searched, FOUND).write.parquet(f"{path}/found/part={block}")
         sent.destroy()
 
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")

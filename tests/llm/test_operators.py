@@ -190,6 +190,22 @@ def test_search_ranks_equal_texts_by_id_across_shards(spark):
     assert len({r["score"] for r in found}) == 1
 
 
+def test_search_stores_no_more_for_more_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "scratch_folder", lambda *_: str(tmp_path))
+    made_up = [(i, sentence(i, EN, 60)) for i in range(200)]
+    table = spark.createDataFrame(made_up, "doc_id bigint, text string").repartition(1)
+    # Every shard's file is read as a partition of its own.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        found = search.top_documents(table, table.where("doc_id % 20 = 0"), k=5, shard_bytes=1500)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert spark.read.parquet(f"{tmp_path}/index").count() > 20
+    assert found.count() == 10 * 5
+    assert spark.read.parquet(f"{tmp_path}/found").count() <= 10 * 5 * spark.sparkContext.defaultParallelism
+
+
 def test_language_is_found_on_other_texts(spark, docs, nothing):
     network = language_id.fit(docs)
     other = [(sentence(500 + i, words, 20), lang) for i in range(10) for words, lang in ((EN, "en"), (ES, "es"))]
